@@ -56,3 +56,73 @@ def fill_missing(spark: SparkSession, root: str) -> DataFrame:
     """Last deliveries with missing prices filled forward, then backward."""
     latest = bars.latest_deliveries(tables.bar_feed(spark, root), ("open", "high", "low", "close"))
     return calendar.fill_missing(latest)
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the queries return.
+
+NORMALIZED_BARS_SQL = r"""
+SELECT series_id,
+       CASE WHEN regexp_full_match(substr(trim(price_date), 1, 10), '\d{4}-\d{2}-\d{2}')
+            THEN try_strptime(substr(trim(price_date), 1, 10), '%Y-%m-%d')::DATE END AS date,
+       CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+       CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+       CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+       CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+       coalesce(CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END,
+                CASE WHEN isnan(close) THEN NULL ELSE close END) AS adj_close,
+       CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
+       source, ingest_seq, landed_at
+FROM bar_feed
+WHERE date IS NOT NULL
+"""
+
+LATEST_DELIVERIES_SQL = f"""
+SELECT * FROM ({NORMALIZED_BARS_SQL}) n
+QUALIFY row_number() OVER (PARTITION BY series_id, date ORDER BY ingest_seq DESC) = 1
+"""
+
+VALID_BARS_SQL = f"""
+SELECT series_id, date, open, high, low, close, trunc(volume)::BIGINT AS volume
+FROM ({LATEST_DELIVERIES_SQL}) d
+WHERE close IS NOT NULL
+"""
+
+READ_BARS_SQL = f"""
+SELECT * FROM ({VALID_BARS_SQL}) v
+WHERE date >= DATE '2021-12-31' AND date < DATE '2027-01-01'
+"""
+
+CLOSE_HISTORY_SQL = f"""
+SELECT series_id, date, close, NULL::DOUBLE AS usd_index, NULL::DOUBLE AS fx_inr
+FROM ({LATEST_DELIVERIES_SQL}) d
+WHERE date >= DATE '2000-01-01'
+"""
+
+MODEL_SERIES_SQL = f"""
+SELECT series_id, date, close FROM ({LATEST_DELIVERIES_SQL}) d
+WHERE close IS NOT NULL AND NOT isinf(close)
+"""
+
+COVERAGE_SQL = f"""
+SELECT series_id, count(*) AS rows, min(date) AS first_date, max(date) AS last_date
+FROM ({VALID_BARS_SQL}) v GROUP BY series_id
+"""
+
+FIND_GAPS_SQL = f"""
+SELECT * FROM (
+  SELECT series_id, date AS gap_start, lead(date) OVER (PARTITION BY series_id ORDER BY date) AS gap_end,
+         (lead(date) OVER (PARTITION BY series_id ORDER BY date) - date)::INT AS days
+  FROM ({VALID_BARS_SQL}) v) g
+WHERE days > 4
+"""
+
+FILL_MISSING_SQL = f"""
+SELECT series_id, date,
+  coalesce(last_value(open IGNORE NULLS) OVER w, first_value(open IGNORE NULLS) OVER f) AS open,
+  coalesce(last_value(high IGNORE NULLS) OVER w, first_value(high IGNORE NULLS) OVER f) AS high,
+  coalesce(last_value(low IGNORE NULLS) OVER w, first_value(low IGNORE NULLS) OVER f) AS low,
+  coalesce(last_value(close IGNORE NULLS) OVER w, first_value(close IGNORE NULLS) OVER f) AS close
+FROM ({LATEST_DELIVERIES_SQL}) d
+WINDOW w AS (PARTITION BY series_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+       f AS (PARTITION BY series_id ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+"""

@@ -76,3 +76,130 @@ def archive_forecast(spark: SparkSession, root: str, target: str | None = None)
     path = target or new_output_path(spark, "forecast_archive")
     sinks.append_rows(spark, sinks.archive_with_timestamp(rows), path)
     return rows
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the queries return.
+
+_FINITE = "(value IS NOT NULL AND NOT isnan(value) AND NOT isinf(value))"
+
+UNIQUE_MEMBERS_SQL = """
+SELECT DISTINCT series_id, model, origin_date, sample_id, step, value FROM member_forecasts
+"""
+
+MEMBER_STEPS_SQL = f"""
+SELECT series_id, origin_date, step,
+  CASE WHEN count(*) FILTER (WHERE model = 'pretrained' AND NOT {_FINITE}) = 0
+       THEN avg(value) FILTER (WHERE model = 'pretrained') END AS pre,
+  count(sample_id) FILTER (WHERE model = 'pretrained') AS n_samples,
+  max(CASE WHEN model = 'trained' AND {_FINITE} THEN value END) AS tr
+FROM ({UNIQUE_MEMBERS_SQL}) u
+GROUP BY series_id, origin_date, step
+"""
+
+SAMPLE_MEAN_PATH_SQL = f"""
+SELECT series_id, origin_date, step,
+  CASE WHEN count(*) FILTER (WHERE NOT {_FINITE}) = 0 THEN avg(value) END AS value,
+  count(DISTINCT sample_id) AS n_samples
+FROM ({UNIQUE_MEMBERS_SQL}) u WHERE model = 'pretrained'
+GROUP BY series_id, origin_date, step
+"""
+
+SAMPLE_SUMMARY_SQL = f"""
+SELECT series_id, origin_date, horizon, avg(value) AS mean, median(value) AS median, min(value) AS min,
+       max(value) AS max
+FROM ({UNIQUE_MEMBERS_SQL}) u
+JOIN (VALUES ('day', 1), ('week', 7), ('month', 30)) h(horizon, d) ON u.step BETWEEN 1 AND h.d
+WHERE model = 'pretrained' AND {_FINITE}
+GROUP BY series_id, origin_date, horizon
+"""
+
+FORECAST_GATE_SQL = f"""
+WITH paths AS (
+  SELECT series_id, origin_date, model, sample_id,
+    count(*) FILTER (WHERE step BETWEEN 1 AND 30 AND {_FINITE}) = 30
+      AND count(*) FILTER (WHERE step BETWEEN 1 AND 30 AND NOT {_FINITE}) = 0 AS complete
+  FROM ({UNIQUE_MEMBERS_SQL}) u GROUP BY series_id, origin_date, model, sample_id)
+SELECT series_id, origin_date,
+  count(*) FILTER (WHERE model = 'trained') > 0
+  AND count(*) FILTER (WHERE model = 'trained' AND NOT complete) = 0
+  AND count(*) FILTER (WHERE model = 'pretrained') > 0
+  AND count(*) FILTER (WHERE model = 'pretrained' AND NOT complete) = 0 AS ok
+FROM paths GROUP BY series_id, origin_date
+"""
+
+BLEND_FORECASTS_SQL = f"""
+WITH ms AS (SELECT * FROM ({MEMBER_STEPS_SQL}) m WHERE step >= 1),
+last AS (SELECT series_id, origin_date, max(step) AS l FROM ms GROUP BY series_id, origin_date),
+grid AS (SELECT series_id, origin_date, unnest(range(1, l + 1)) AS step FROM last),
+raw AS (
+  SELECT g.series_id, g.origin_date, g.step, coalesce(0.5 * ms.pre + 0.5 * ms.tr, ms.pre, ms.tr) AS v
+  FROM grid g LEFT JOIN ms USING (series_id, origin_date, step))
+SELECT series_id, origin_date, step,
+  coalesce(v,
+    last_value(v IGNORE NULLS) OVER (PARTITION BY series_id, origin_date ORDER BY step
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+    first_value(v IGNORE NULLS) OVER (PARTITION BY series_id, origin_date ORDER BY step
+                                      ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS value
+FROM raw
+"""
+
+_ACCEPTED_WEIGHTED = f"""
+SELECT ms.*, w.horizon, w.wc, w.wn
+FROM ({MEMBER_STEPS_SQL}) ms
+JOIN ({FORECAST_GATE_SQL}) g USING (series_id, origin_date)
+JOIN (VALUES ('1d', 1, 0.7, 0.3), ('7d', 7, 0.6, 0.4), ('30d', 30, 0.5, 0.5)) w(horizon, days, wc, wn)
+  ON ms.step BETWEEN 1 AND w.days
+WHERE g.ok
+"""
+
+HORIZON_ENSEMBLE_SQL = f"""
+SELECT series_id, origin_date, horizon, step, wc * pre + wn * tr AS value FROM ({_ACCEPTED_WEIGHTED}) a
+"""
+
+PREDICTION_ROWS_SQL = f"""
+SELECT series_id, (origin_date + step::INT) AS date, horizon, origin_date,
+       round(pre, 4) AS pretrained_pred, round(tr, 4) AS trained_pred,
+       round(wc * pre + wn * tr, 4) AS ensemble_pred, 'dev' AS model_version
+FROM ({_ACCEPTED_WEIGHTED}) a
+"""
+
+UPSERT_PREDICTIONS_SQL = f"""
+WITH n AS ({PREDICTION_ROWS_SQL})
+SELECT series_id, date, horizon, origin_date, pretrained_pred, trained_pred, ensemble_pred, model_version
+FROM stored_predictions s
+WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.series_id = s.series_id AND n.date = s.date AND n.horizon = s.horizon)
+UNION ALL SELECT * FROM n
+"""
+
+REWEIGHT_ENSEMBLE_SQL = """
+SELECT prediction_id, series_id, date, horizon,
+  CASE WHEN horizon = '30d' THEN round(0.5 * pretrained_pred + 0.5 * trained_pred, 2) ELSE ensemble_pred END
+    AS ensemble_pred
+FROM stored_predictions
+"""
+
+PAD_FORECAST_SQL = f"""
+WITH tr AS (
+  SELECT DISTINCT series_id, origin_date, step, CASE WHEN {_FINITE} THEN value END AS v
+  FROM member_forecasts WHERE model = 'trained' AND step >= 1),
+grid AS (SELECT series_id, origin_date, unnest(range(1, 31)) AS step FROM (SELECT DISTINCT series_id, origin_date FROM tr) p)
+SELECT g.series_id, g.origin_date, g.step,
+  last_value(tr.v IGNORE NULLS) OVER (PARTITION BY g.series_id, g.origin_date ORDER BY g.step
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value
+FROM grid g LEFT JOIN tr USING (series_id, origin_date, step)
+"""
+
+HORIZON_SLICES_SQL = f"""
+SELECT series_id, origin_date, horizon, step, value
+FROM ({UNIQUE_MEMBERS_SQL}) u
+JOIN (VALUES ('next_day', 1), ('next_week', 7), ('next_month', 30)) h(horizon, d) ON u.step BETWEEN 1 AND h.d
+WHERE model = 'trained'
+"""
+
+ARCHIVE_FORECAST_SQL = f"""
+WITH p AS (SELECT * FROM ({SAMPLE_MEAN_PATH_SQL}) m WHERE step >= 1)
+SELECT series_id, origin_date, horizon,
+       coalesce(list(value ORDER BY step) FILTER (WHERE step <= d), []::DOUBLE[]) AS forecast
+FROM p CROSS JOIN (VALUES ('day', 1), ('week', 7), ('month', 30)) h(horizon, d)
+GROUP BY series_id, origin_date, horizon
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.operators import align, ingest
+from pricecast.plans.bars import NORMALIZED_BARS_SQL, VALID_BARS_SQL
 from pricecast.session import new_output_path
 from pricecast.sources import bars, sinks, tables
 
@@ -125,3 +126,70 @@ def migrate_tables(spark: SparkSession, root: str, target: str | None = None) ->
     if sinks.table_exists(spark, path):
         return spark.read.parquet(path)
     return spark.createDataFrame([], src.schema)
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the queries return.
+
+HIGH_WATER_MARK_SQL = "SELECT series_id, max(date) AS latest_date FROM price_store GROUP BY series_id"
+
+UPSERT_KEEP_EXISTING_SQL = f"""
+SELECT coalesce(i.series_id, s.series_id) AS series_id, coalesce(i.date, s.date) AS date,
+       coalesce(i.open, s.open) AS open, coalesce(i.high, s.high) AS high, coalesce(i.low, s.low) AS low,
+       coalesce(i.close, s.close) AS close, coalesce(i.volume, s.volume) AS volume
+FROM price_store s FULL OUTER JOIN ({VALID_BARS_SQL}) i ON s.series_id = i.series_id AND s.date = i.date
+"""
+
+INCREMENTAL_INGEST_SQL = f"""
+WITH hwm AS (SELECT series_id, max(date) AS hwm FROM price_store GROUP BY series_id)
+SELECT series_id, date, open, high, low, close, volume FROM price_store
+UNION ALL
+SELECT v.series_id, v.date, v.open, v.high, v.low, v.close, v.volume
+FROM ({VALID_BARS_SQL}) v LEFT JOIN hwm USING (series_id)
+WHERE v.date <= DATE '2026-12-31'
+  AND CASE WHEN hwm IS NULL THEN v.date >= DATE '2021-12-31' ELSE v.date > hwm END
+"""
+
+BACKFILL_RANGES_SQL = """
+WITH s AS (
+  SELECT f.series_id, coalesce(max(p.date) + 1, DATE '2000-01-01') AS start
+  FROM (SELECT DISTINCT series_id FROM bar_feed) f LEFT JOIN price_store p USING (series_id)
+  GROUP BY f.series_id),
+b AS (
+  SELECT series_id,
+    list_concat([start],
+      CASE WHEN (date_trunc('month', start) + INTERVAL 6 MONTH)::DATE <= DATE '2026-12-31'
+           THEN list_transform(generate_series((date_trunc('month', start) + INTERVAL 6 MONTH)::TIMESTAMP,
+                                               TIMESTAMP '2026-12-31', INTERVAL 6 MONTH), lambda x: x::DATE)
+           ELSE []::DATE[] END,
+      [DATE '2027-01-01']) AS bounds
+  FROM s WHERE start <= DATE '2026-12-31')
+SELECT series_id, i::INT AS chunk, bounds[i] AS range_start, bounds[i + 1] AS range_end
+FROM b, range(1, len(bounds)) t(i)
+"""
+
+BACKFILL_SQL = f"""
+WITH r AS ({BACKFILL_RANGES_SQL}),
+v AS ({VALID_BARS_SQL}),
+per AS (
+  SELECT r.series_id, r.chunk, count(v.date) AS n, min(v.date) AS f, max(v.date) AS l
+  FROM r LEFT JOIN v ON v.series_id = r.series_id AND v.date >= r.range_start AND v.date < r.range_end
+  GROUP BY r.series_id, r.chunk)
+SELECT s.series_id, count(per.chunk) AS ranges, count(CASE WHEN per.n > 0 THEN 1 END) AS nonempty_ranges,
+       coalesce(sum(per.n), 0)::BIGINT AS rows_written, min(per.f) AS first_date, max(per.l) AS last_date
+FROM (SELECT DISTINCT series_id FROM bar_feed) s LEFT JOIN per USING (series_id)
+GROUP BY s.series_id
+"""
+
+APPEND_ROWS_SQL = NORMALIZED_BARS_SQL
+
+LOAD_INSTRUMENTS_SQL = f"""
+SELECT i.macro_code, v.date, v.series_id, v.open, v.high, v.low, v.close, v.volume::DOUBLE AS volume
+FROM ({VALID_BARS_SQL}) v JOIN instruments i ON i.series_id = v.series_id
+WHERE i.macro_code IS NOT NULL
+"""
+
+MIGRATE_TABLES_SQL = """
+SELECT prediction_id, series_id, date, horizon, origin_date, pretrained_pred, trained_pred, ensemble_pred,
+       model_version, written_at
+FROM stored_predictions
+"""
