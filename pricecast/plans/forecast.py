@@ -57,3 +57,42 @@ def forecast_errors(spark: SparkSession, root: str) -> DataFrame:
 def holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Holdout error of the drift forecast over each series' last 30 rows."""
     return metrics.holdout_metrics(tables.price_store(spark, root))
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the queries return.
+
+DRIFT_FORECAST_SQL = """
+WITH r AS (SELECT * FROM price_store QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY date DESC) <= 30),
+a AS (SELECT series_id, count(*) AS n, arg_min(close, date) AS first, arg_max(close, date) AS last,
+             max(date) AS origin_date FROM r GROUP BY series_id)
+SELECT series_id, origin_date, k.step::INT AS step, (origin_date + k.step::INT) AS date,
+       last + k.step * (last - first) / n AS value
+FROM a CROSS JOIN range(1, 31) k(step)
+"""
+
+FORECAST_DATES_SQL = """
+SELECT series_id, k.step::INT AS step, (max(date) + k.step::INT) AS date
+FROM price_store CROSS JOIN range(1, 31) k(step) GROUP BY series_id, k.step
+"""
+
+FORECAST_ERRORS_SQL = """
+SELECT s.series_id, s.horizon, count(*) AS n, avg(abs(s.ensemble_pred - p.close)) AS mae,
+       sqrt(avg((s.ensemble_pred - p.close) * (s.ensemble_pred - p.close))) AS rmse,
+       100 * avg(abs((s.ensemble_pred - p.close) / p.close)) FILTER (WHERE p.close <> 0) AS mape
+FROM stored_predictions s JOIN price_store p ON p.series_id = s.series_id AND p.date = s.date
+WHERE s.ensemble_pred IS NOT NULL
+GROUP BY s.series_id, s.horizon
+"""
+
+HOLDOUT_METRICS_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY date DESC) AS rn FROM price_store),
+h AS (SELECT series_id, count(*) AS n, arg_min(close, date) AS first, arg_max(close, date) AS last,
+             max(date) AS origin FROM r WHERE rn > 30 AND rn <= 60 GROUP BY series_id),
+f AS (SELECT series_id, origin + k.step::INT AS date, last + k.step * (last - first) / n AS pred
+      FROM h CROSS JOIN range(1, 31) k(step)),
+p AS (SELECT f.series_id, f.pred, r.close AS actual FROM f JOIN r ON r.series_id = f.series_id AND r.date = f.date
+      WHERE r.rn <= 30)
+SELECT series_id, count(*) AS n, avg(abs(pred - actual)) AS mae, sqrt(avg((pred - actual) * (pred - actual))) AS rmse,
+       100 * avg(abs((pred - actual) / actual)) FILTER (WHERE actual <> 0) AS mape
+FROM p GROUP BY series_id
+"""

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricecast.operators.ingest import high_water_mark
+from pricecast.plans.bars import NORMALIZED_BARS_SQL
 from pricecast.session import new_output_path
 from pricecast.sources import bars, sinks, tables
 
@@ -135,3 +136,19 @@ def stream_ingest(spark: SparkSession, root: str, target: str | None = None,
                                 file_glob="bar_feed.parquet")
     query.awaitTermination()
     return ingested_table(spark, stored, target)
+
+
+# Reference SQL (DuckDB, tables as views by name): what the stream must store, stated row by row.
+
+STREAM_INGEST_SQL = f"""
+WITH v AS (SELECT series_id, date, open, high, low, close, trunc(volume)::BIGINT AS volume, ingest_seq
+           FROM ({NORMALIZED_BARS_SQL}) n WHERE close IS NOT NULL),
+h AS (SELECT series_id, max(date) AS hwm FROM price_store GROUP BY series_id),
+x AS (SELECT v.*, h.hwm, max(v.date) OVER (PARTITION BY v.series_id ORDER BY v.ingest_seq
+                                           RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+      FROM v LEFT JOIN h USING (series_id))
+SELECT series_id, date, open, high, low, close, volume FROM price_store
+UNION ALL
+SELECT DISTINCT series_id, date, open, high, low, close, volume FROM x
+WHERE (hwm IS NULL OR date > hwm) AND (prev_max IS NULL OR date > prev_max)
+"""

@@ -84,7 +84,7 @@ def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, keys: list[str],
     """Assert equal row sets: same count, same keys, values within tolerance."""
     columns = columns or spark_df.columns
     got = spark_df.select(*columns).toPandas()
-    want = con.execute(sql).to_arrow_table().to_pandas()
+    want = con.sql(sql).to_arrow_table().to_pandas()
     missing = [c for c in columns if c not in want.columns]
     assert not missing, f"oracle lacks columns {missing}"
     g = sorted(_frame(got, columns), key=lambda r: _sort_key([r[columns.index(k)] for k in keys]))
