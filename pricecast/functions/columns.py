@@ -33,7 +33,7 @@ def finite_or_null(c: Column | str) -> Column:
 def parse_iso_date(text: Column | str) -> Column:
     """A DATE from exactly ``YYYY-MM-DD`` text; NULL for anything else or impossible dates."""
     t = _col(text)
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(ISO_DATE_PATTERN), t.try_cast("date"))
 
 
 def trading_date(text: Column | str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.operators.indicators import master_indicators
+from pricecast.sources.bars import valid_bars
 
 # Macro codes of the instruments table and the master table's column for each.
 MACRO_COLUMNS = (
@@ -25,38 +26,50 @@ def macro_series(instruments: DataFrame) -> DataFrame:
     return instruments.where(F.col("macro_code").isNotNull()).select("series_id", "macro_code")
 
 
-def macro_bars(clean: DataFrame, instruments: DataFrame, codes=None) -> DataFrame:
-    """Clean bars of the macro instruments, keyed by macro code and date.
+def macro_feed(feed: DataFrame, instruments: DataFrame, codes=None) -> tuple[DataFrame, DataFrame]:
+    """Raw feed rows of the macro instruments only, and their (series_id, macro_code).
 
-    Volume is reported as a double (the truncated whole number).
+    Filtering by series before cleaning is exact (the cleaning is keyed by
+    series) and keeps every other series' deliveries out of the shuffle. The
+    macro list has one entry per macro code, so it is broadcast.
     """
     ms = macro_series(instruments)
     if codes is not None:
         ms = ms.where(F.col("macro_code").isin(list(codes)))
-    return clean.join(ms, "series_id").select(
+    return feed.join(F.broadcast(ms.select("series_id")), "series_id", "left_semi"), ms
+
+
+def macro_bars(feed: DataFrame, instruments: DataFrame, codes=None) -> DataFrame:
+    """Clean bars of the macro instruments, keyed by macro code and date.
+
+    Volume is reported as a double (the truncated whole number).
+    """
+    rows, ms = macro_feed(feed, instruments, codes)
+    return valid_bars(rows).join(F.broadcast(ms), "series_id").select(
         "macro_code", "date", "series_id", "open", "high", "low", "close",
         F.col("volume").cast("double").alias("volume"),
     )
 
 
-def align_macro(clean: DataFrame, instruments: DataFrame, codes=ALIGN_CODES) -> DataFrame:
+def align_macro(feed: DataFrame, instruments: DataFrame, codes=ALIGN_CODES) -> DataFrame:
     """One row per date with any of the codes' bars; each code's close in its own column.
 
-    The pivot values are fixed, so the columns exist even with no bars.
+    A fixed pivot as one conditional aggregate, so the columns exist even with
+    no bars and the pivot costs a single exchange.
     """
-    bars = macro_bars(clean, instruments, codes)
-    wide = bars.groupBy("date").pivot("macro_code", list(codes)).agg(F.max("close"))
-    return wide.select("date", *[F.col(c).cast("double").alias(c) for c in codes])
+    bars = macro_bars(feed, instruments, codes)
+    return bars.groupBy("date").agg(
+        *[F.max(F.when(F.col("macro_code") == c, F.col("close"))).cast("double").alias(c) for c in codes])
 
 
-def dense_macro_calendar(clean: DataFrame, instruments: DataFrame, until_col: DataFrame) -> DataFrame:
+def dense_macro_calendar(feed: DataFrame, instruments: DataFrame, until_col: DataFrame) -> DataFrame:
     """Every calendar day from each macro code's first bar to ``until``, with the close
     of its latest bar on or before that day, pivoted to one column per code.
 
     One row per day: its size is bounded by the calendar span (366 rows a year),
     not by the data volume, which is what makes it safe to broadcast.
     """
-    bars = macro_bars(clean, instruments).select("macro_code", "date", "close")
+    bars = macro_bars(feed, instruments).select("macro_code", "date", "close")
     w = Window.partitionBy("macro_code").orderBy("date")
     # ``until_col`` is a one-row aggregate, joined on a constant key.
     with_end = bars.withColumn("_k", F.lit(1)).join(F.broadcast(until_col.withColumn("_k", F.lit(1))), "_k")
@@ -65,12 +78,12 @@ def dense_macro_calendar(clean: DataFrame, instruments: DataFrame, until_col: Da
         F.coalesce(F.date_sub(F.lead("date").over(w), 1), F.greatest(F.col("date"), F.col("_until"))).alias("_to"),
     )
     days = ranged.select("macro_code", "close", F.explode(F.sequence("date", "_to")).alias("date"))
-    codes = [c for c, _ in MACRO_COLUMNS]
-    wide = days.groupBy("date").pivot("macro_code", codes).agg(F.max("close"))
-    return wide.select("date", *[F.col(c).cast("double").alias(name) for c, name in MACRO_COLUMNS])
+    return days.groupBy("date").agg(
+        *[F.max(F.when(F.col("macro_code") == c, F.col("close"))).cast("double").alias(name)
+          for c, name in MACRO_COLUMNS])
 
 
-def master_table(prices: DataFrame, clean: DataFrame, instruments: DataFrame) -> DataFrame:
+def master_table(prices: DataFrame, feed: DataFrame, instruments: DataFrame) -> DataFrame:
     """Close, the seven macro closes as of each date, and eight indicators per price row.
 
     Only series without a macro code get rows. A macro value is the close of the
@@ -78,7 +91,7 @@ def master_table(prices: DataFrame, clean: DataFrame, instruments: DataFrame) ->
     """
     own = prices.join(macro_series(instruments).select("series_id"), "series_id", "left_anti")
     until = own.agg(F.max("date").alias("_until"))
-    macro = dense_macro_calendar(clean, instruments, until)
+    macro = dense_macro_calendar(feed, instruments, until)
     ind = master_indicators(own)
     out = ind.join(F.broadcast(macro), "date", "left")
     return out.select(

@@ -37,13 +37,18 @@ def fill_calendar(prices: DataFrame, value: str = "close") -> DataFrame:
     )
 
 
-def fill_forward_backward(df: DataFrame, columns: list[str], window=None) -> DataFrame:
-    """Each column independently: latest earlier non-NULL value, else earliest later one."""
-    window = window if window is not None else _w()
-    before = window.rowsBetween(Window.unboundedPreceding, 0)
-    after = window.rowsBetween(0, Window.unboundedFollowing)
+def fill_forward_backward(df: DataFrame, columns: list[str], keys: tuple[str, ...] = ("series_id",),
+                          order: str = "date") -> DataFrame:
+    """Each column independently: latest earlier non-NULL value, else earliest later one.
+
+    Both directions are running frames (the backward fill runs over the reversed
+    order), so each is linear in the series length; a frame reaching to the end
+    of the partition would be recomputed for every row.
+    """
+    fwd = Window.partitionBy(*keys).orderBy(F.col(order).asc()).rowsBetween(Window.unboundedPreceding, 0)
+    bwd = Window.partitionBy(*keys).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
     filled = {
-        c: F.coalesce(F.last(c, ignorenulls=True).over(before), F.first(c, ignorenulls=True).over(after))
+        c: F.coalesce(F.last(c, ignorenulls=True).over(fwd), F.last(c, ignorenulls=True).over(bwd))
         for c in columns
     }
     return df.withColumns(filled)

@@ -163,7 +163,6 @@ def backfill(series: DataFrame, clean: DataFrame, stored: DataFrame, chunk_month
     chunk; ``summary`` has one row per series with range counts, rows written
     and the loaded date span.
     """
-    ranges = backfill_ranges(series, stored, chunk_months, as_of, default_start)
     start = _resume_start(series, stored, default_start)
     loaded = (
         clean.where(F.col("date") <= F.lit(as_of))
@@ -172,10 +171,17 @@ def backfill(series: DataFrame, clean: DataFrame, stored: DataFrame, chunk_month
         .withColumn("chunk", chunk_of(F.col("date"), F.col("_start"), chunk_months).cast("int"))
         .drop("_start")
     )
+    return loaded, backfill_summary(series, stored, loaded, chunk_months, as_of, default_start)
+
+
+def backfill_summary(series: DataFrame, stored: DataFrame, loaded: DataFrame, chunk_months: int = 6,
+                     as_of: dt.date = DEFAULT_AS_OF, default_start: dt.date = HISTORY_START) -> DataFrame:
+    """Per series: ranges, non-empty ranges, rows written and the loaded date span."""
+    ranges = backfill_ranges(series, stored, chunk_months, as_of, default_start)
     per_chunk = loaded.groupBy("series_id", "chunk").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("date").alias("_first"), F.max("date").alias("_last"))
     per_range = ranges.join(per_chunk, ["series_id", "chunk"], "left")
-    summary = (
+    return (
         series.join(per_range, "series_id", "left")
         .groupBy("series_id")
         .agg(
@@ -186,4 +192,3 @@ def backfill(series: DataFrame, clean: DataFrame, stored: DataFrame, chunk_month
             F.max("_last").alias("last_date"),
         )
     )
-    return loaded, summary

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricecast.operators import align, explore
 from pricecast.plans.bars import VALID_BARS_SQL
 from pricecast.plans.indicators import BOLLINGER_SQL, EMA_SQL, MOMENTUM_SQL, RSI_SQL
-from pricecast.sources import bars, tables
+from pricecast.sources import tables
 
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -47,14 +47,13 @@ def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def align_macro(spark: SparkSession, root: str) -> DataFrame:
     """DXY, VIX and T10Y closes outer-aligned by date."""
-    clean = bars.valid_bars(tables.bar_feed(spark, root))
-    return align.align_macro(clean, tables.instruments(spark, root))
+    return align.align_macro(tables.bar_feed(spark, root), tables.instruments(spark, root))
 
 
 def master_table(spark: SparkSession, root: str) -> DataFrame:
     """Wide per-series table: close, seven as-of macro closes, eight indicators."""
-    clean = bars.valid_bars(tables.bar_feed(spark, root))
-    return align.master_table(tables.price_store(spark, root), clean, tables.instruments(spark, root))
+    return align.master_table(tables.price_store(spark, root), tables.bar_feed(spark, root),
+                              tables.instruments(spark, root))
 
 
 # Reference SQL (DuckDB, tables as views by name) stating what the queries return.

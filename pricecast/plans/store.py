@@ -69,17 +69,20 @@ def backfill(spark: SparkSession, root: str, chunk_months: int = 6, as_of: dt.da
              out: str | None = None) -> DataFrame:
     """Resume every series' history after its latest stored date and total the rows written.
 
-    Loaded rows are merged into the price table with the keep-existing merge
-    and written to a new location. A read error fails the job; it is never
-    taken for an empty range. Rerunning on the written table writes nothing.
+    The loaded rows are written once to the work folder; both the merge into
+    the price table (keep-existing, to a new location) and the per-series
+    summary read them from there. A read error fails the job; it is never taken
+    for an empty range. Rerunning on the written table writes nothing.
     """
     feed = tables.bar_feed(spark, root)
     series = feed.select("series_id").distinct()
     stored = tables.price_store(spark, root)
-    loaded, summary = ingest.backfill(series, bars.valid_bars(feed), stored, chunk_months, as_of)
+    base = out or new_output_path(spark, "backfill")
+    loaded, _ = ingest.backfill(series, bars.valid_bars(feed), stored, chunk_months, as_of)
+    loaded = sinks.write_table(loaded, f"{base}/loaded")
     merged = ingest.upsert_keep_existing(stored, loaded.drop("chunk"))
-    sinks.write_table(merged, out or new_output_path(spark, "prices"))
-    return summary
+    sinks.write_table(merged, f"{base}/prices")
+    return ingest.backfill_summary(series, stored, loaded, chunk_months, as_of)
 
 
 def append_rows(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -95,8 +98,7 @@ def load_instruments(spark: SparkSession, root: str, target: str | None = None)
     Merged by key into the target (created when absent), so loading the same
     feed again never appends history twice.
     """
-    clean = bars.valid_bars(tables.bar_feed(spark, root))
-    rows = align.macro_bars(clean, tables.instruments(spark, root))
+    rows = align.macro_bars(tables.bar_feed(spark, root), tables.instruments(spark, root))
     path = target or new_output_path(spark, "macro")
     values = ("series_id", "open", "high", "low", "close", "volume")
     if sinks.table_exists(spark, path):

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,10 +44,15 @@ def append_rows(spark: SparkSession, rows: DataFrame, path: str, schema: T.Struc
     """
     if not table_exists(spark, path):
         spark.createDataFrame([], schema or rows.schema).write.mode("overwrite").parquet(path)
-    before = spark.read.parquet(path).count()
-    rows.write.mode("append").parquet(path)
-    target = spark.read.parquet(path)
-    return target, target.count() - before
+    observed, appended = counted(rows, "appended")
+    observed.write.mode("append").parquet(path)
+    return spark.read.parquet(path), appended.get["rows"]
+
+
+def counted(rows: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """Attach a row counter that fills in while the rows are written (no extra pass)."""
+    obs = Observation(name)
+    return rows.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
 def replace_table(spark: SparkSession, rows: DataFrame, path: str, skip_empty: bool = False) -> DataFrame | None:
