@@ -22,6 +22,7 @@ from pricecast.functions.columns import by_series, ratio
 from pricecast.operators.calendar import fill_calendar
 from pricecast.operators.prepare import tail_split_column
 from pricecast.operators.report import gaussian
+from pricecast.session import ship_package
 
 def _desc():
     return Window.partitionBy("series_id").orderBy(F.col("date").desc())
@@ -120,6 +121,7 @@ def sampled_forecast_with(prices: DataFrame, predictor: Callable[[np.ndarray, in
             "step": k.ravel().astype("int32"), "value": paths.ravel(),
         })
 
+    ship_package(prices.sparkSession)
     return recent.groupBy("series_id").applyInPandas(run, SAMPLE_SCHEMA)
 
 
@@ -222,6 +224,7 @@ def fit_forecaster(prices: DataFrame, n_in: int = INPUTS, n_out: int = OUTPUTS,
     """
     prep = prepared_series(prices, test, validation, min_days=n_in + n_out + test + validation)
     cols = prep.select("series_id", "date", "scaled", "split", "lo", "hi")
+    ship_package(prices.sparkSession)
     return cols.groupBy("series_id").applyInPandas(_fit_one(n_in, n_out, penalties), PARAM_SCHEMA)
 
 

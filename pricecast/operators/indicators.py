@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricecast.functions.columns import by_series, ratio
+from pricecast.session import ship_package
 
 def _w():
     return by_series("date")
@@ -174,6 +175,7 @@ def with_recurrences(prices: DataFrame, spans: tuple[int, ...] = EMA_SPANS,
     if macd_spans is not None:
         extra += [T.StructField("macd", T.DoubleType()), T.StructField("macd_signal", T.DoubleType())]
     schema = T.StructType(list(prices.schema.fields) + extra)
+    ship_package(prices.sparkSession)
     return prices.groupBy("series_id").applyInPandas(_recurrences(spans, macd_spans), schema)
 
 
