@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.operators.indicators import master_indicators
@@ -62,7 +62,7 @@ def align_macro(feed: DataFrame, instruments: DataFrame, codes=ALIGN_CODES) -> D
         *[F.max(F.when(F.col("macro_code") == c, F.col("close"))).cast("double").alias(c) for c in codes])
 
 
-def dense_macro_calendar(feed: DataFrame, instruments: DataFrame, until_col: DataFrame) -> DataFrame:
+def dense_macro_calendar(feed: DataFrame, instruments: DataFrame, until: Column) -> DataFrame:
     """Every calendar day from each macro code's first bar to ``until``, with the close
     of its latest bar on or before that day, pivoted to one column per code.
 
@@ -71,11 +71,9 @@ def dense_macro_calendar(feed: DataFrame, instruments: DataFrame, until_col: Dat
     """
     bars = macro_bars(feed, instruments).select("macro_code", "date", "close")
     w = Window.partitionBy("macro_code").orderBy("date")
-    # ``until_col`` is a one-row aggregate, joined on a constant key.
-    with_end = bars.withColumn("_k", F.lit(1)).join(F.broadcast(until_col.withColumn("_k", F.lit(1))), "_k")
-    ranged = with_end.select(
+    ranged = bars.select(
         "macro_code", "date", "close",
-        F.coalesce(F.date_sub(F.lead("date").over(w), 1), F.greatest(F.col("date"), F.col("_until"))).alias("_to"),
+        F.coalesce(F.date_sub(F.lead("date").over(w), 1), F.greatest(F.col("date"), until)).alias("_to"),
     )
     days = ranged.select("macro_code", "close", F.explode(F.sequence("date", "_to")).alias("date"))
     return days.groupBy("date").agg(
@@ -90,7 +88,8 @@ def master_table(prices: DataFrame, feed: DataFrame, instruments: DataFrame) ->
     code's latest bar on or before the row's date, never a later one.
     """
     own = prices.join(macro_series(instruments).select("series_id"), "series_id", "left_anti")
-    until = own.agg(F.max("date").alias("_until"))
+    # The last date to cover, as a scalar subquery evaluated once.
+    until = own.select(F.max("date")).scalar()
     macro = dense_macro_calendar(feed, instruments, until)
     ind = master_indicators(own)
     out = ind.join(F.broadcast(macro), "date", "left")

@@ -13,29 +13,28 @@ MASK = "***"
 def secret_list(secrets: DataFrame) -> DataFrame:
     """One row holding the non-empty secrets in ``term_id`` order.
 
-    Secrets travel as data joined to the rows, never as literals, so they do
-    not appear in query plans or logs.
+    Secrets travel as data, never as literals, so they do not appear in query
+    plans or logs.
     """
     return secrets.where(F.length("secret") > 0).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("term_id", "secret"))),
                     lambda s: s["secret"]).alias("_secrets")
-    ).withColumn("_one", F.lit(1))
+    )
 
 
 def redact(df: DataFrame, column: str, secrets: DataFrame) -> DataFrame:
     """Replace each secret literally and in order with ``***`` in ``column``.
 
-    The secret list is a single aggregated row (its size is the configured
-    secret count), joined by a constant key with a broadcast.
+    The secret list is a scalar subquery: evaluated once, its size is the
+    configured secret count, and every row reads the same value.
     """
-    s = F.broadcast(secret_list(secrets))
-    joined = df.withColumn("_one", F.lit(1)).join(s, "_one", "left")
+    listed = secret_list(secrets).select("_secrets").scalar()
     masked = F.aggregate(
         F.coalesce(F.col("_secrets"), F.array().cast("array<string>")),
         F.col(column),
         lambda acc, sec: F.replace(acc, sec, F.lit(MASK)),
     )
-    return joined.withColumn(column, masked).drop("_one", "_secrets")
+    return df.withColumn("_secrets", listed).withColumn(column, masked).drop("_secrets")
 
 
 def redact_errors(ledger: DataFrame, secrets: DataFrame) -> DataFrame:
