@@ -81,19 +81,36 @@ def dense_macro_calendar(feed: DataFrame, instruments: DataFrame, until: Column)
           for c, name in MACRO_COLUMNS])
 
 
+MASTER_INDICATORS = ("rsi14", "ema12", "ema26", "sma20", "sma50", "bb_upper", "bb_lower", "momentum10")
+
+
+def _with_macro(prices: DataFrame, feed: DataFrame, instruments: DataFrame, with_range: bool) -> DataFrame:
+    own = prices.join(macro_series(instruments).select("series_id"), "series_id", "left_anti")
+    # The last date to cover, as a scalar subquery evaluated once.
+    until = own.select(F.max("date")).scalar()
+    macro = dense_macro_calendar(feed, instruments, until)
+    return master_indicators(own, with_range).join(F.broadcast(macro), "date", "left")
+
+
 def master_table(prices: DataFrame, feed: DataFrame, instruments: DataFrame) -> DataFrame:
     """Close, the seven macro closes as of each date, and eight indicators per price row.
 
     Only series without a macro code get rows. A macro value is the close of the
     code's latest bar on or before the row's date, never a later one.
     """
-    own = prices.join(macro_series(instruments).select("series_id"), "series_id", "left_anti")
-    # The last date to cover, as a scalar subquery evaluated once.
-    until = own.select(F.max("date")).scalar()
-    macro = dense_macro_calendar(feed, instruments, until)
-    ind = master_indicators(own)
-    out = ind.join(F.broadcast(macro), "date", "left")
-    return out.select(
-        "series_id", "date", "close", *[name for _, name in MACRO_COLUMNS],
-        "rsi14", "ema12", "ema26", "sma20", "sma50", "bb_upper", "bb_lower", "momentum10",
-    )
+    return _with_macro(prices, feed, instruments, False).select(
+        "series_id", "date", "close", *[name for _, name in MACRO_COLUMNS], *MASTER_INDICATORS)
+
+
+# The model feature set: the close (the target) first, then the seven macro
+# closes and eight indicators.
+MODEL_FEATURES = (
+    "close", "dxy", "crude_oil", "sp500", "usdinr", "cpi", "us10y", "vix",
+    "rsi14", "ema12", "ema26", "sma20", "sma50", "bb_middle", "atr14", "momentum10",
+)
+
+
+def model_features(prices: DataFrame, feed: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The master table's rows with the model feature set (Bollinger middle and ATR
+    in place of the outer bands), one column per feature."""
+    return _with_macro(prices, feed, instruments, True).select("series_id", "date", *MODEL_FEATURES)

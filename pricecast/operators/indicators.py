@@ -238,12 +238,23 @@ def close_indicator_table(prices: DataFrame) -> DataFrame:
     return out.dropna(subset=["sma_20", "sma_50", "ema_20", "rsi", "macd"])
 
 
-def master_indicators(prices: DataFrame) -> DataFrame:
-    """The indicator columns of the wide master table, per series and date."""
-    base = prices.select("series_id", "date", "close")
+def master_indicators(prices: DataFrame, with_range: bool = False) -> DataFrame:
+    """The indicator columns of the wide master table, per series and date.
+
+    ``with_range`` also adds the Bollinger middle band and the 14-row average
+    true range (which needs ``high`` and ``low``), in the same window pass.
+    """
+    base = prices.select("series_id", "date", "close", *(("high", "low") if with_range else ()))
     rec = with_recurrences(base, (12, 26), None)
     mid = rolling_mean("close", 20)
     sd = rolling_std("close", 20)
+    extra = []
+    if with_range:
+        tr = true_range()
+        extra = [
+            mid.alias("bb_middle"),
+            F.when(F.count(tr).over(frame(14)) == 14, F.avg(tr).over(frame(14))).alias("atr14"),
+        ]
     return rec.select(
         "series_id", "date", "close",
         rsi_column(14).alias("rsi14"),
@@ -254,6 +265,7 @@ def master_indicators(prices: DataFrame) -> DataFrame:
         (mid + 2.0 * sd).alias("bb_upper"),
         (mid - 2.0 * sd).alias("bb_lower"),
         (F.col("close") - prev("close", 10)).alias("momentum10"),
+        *extra,
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.functions.columns import by_series
-from pricecast.operators.calendar import fill_calendar
+from pricecast.operators.calendar import fill_calendar, fill_forward_backward
 
 def _w():
     return by_series("date")
@@ -19,7 +19,7 @@ def _whole():
 
 
 
-def split_by_ratio(prices: DataFrame, train: float = 0.7, validation: float = 0.15) -> DataFrame:
+def ratio_split_column(train: float = 0.7, validation: float = 0.15):
     """Date order: floor(train*n) train rows, floor(validation*n) validation, the rest test.
 
     Products are doubles, so 90 rows give 62, 13, 15.
@@ -28,12 +28,16 @@ def split_by_ratio(prices: DataFrame, train: float = 0.7, validation: float = 0.
     n = F.count(F.lit(1)).over(_whole())
     n_train = F.floor(n.cast("double") * F.lit(float(train)))
     n_val = F.floor(n.cast("double") * F.lit(float(validation)))
-    split = (
+    return (
         F.when(rn <= n_train, "train")
         .when(rn <= n_train + n_val, "validation")
         .otherwise("test")
     )
-    return prices.select("series_id", "date", "close", split.alias("split"))
+
+
+def split_by_ratio(prices: DataFrame, train: float = 0.7, validation: float = 0.15) -> DataFrame:
+    """Each series split 70/15/15 in date order (see ``ratio_split_column``)."""
+    return prices.select("series_id", "date", "close", ratio_split_column(train, validation).alias("split"))
 
 
 def tail_split_column(rn_desc, test: int = 30, validation: int = 200):
@@ -108,3 +112,46 @@ def training_windows(prices: DataFrame, inputs: int = 90, horizon: int = 30,
     return windows.where(
         (F.col("_pos") >= inputs) & (F.col("_pos") + horizon <= F.col("_n"))
     ).select("series_id", F.col("date").alias("end_date"), "inputs", "targets")
+
+
+def training_sets(features: DataFrame, columns: tuple[str, ...], target: str = "close",
+                  train: float = 0.7, validation: float = 0.15) -> tuple[DataFrame, DataFrame]:
+    """Model-ready rows and their scaling parameters, per series.
+
+    Each feature is filled forward in date order, then backward for leading
+    gaps (so a later value can reach earlier rows, as the model inputs have
+    always been built). Rows are split by ratio in date order, and every
+    feature is min-max scaled with the minimum and maximum of its series'
+    training rows only; a zero range divides by 1.
+
+    Returns ``rows`` (series_id, date, split, the raw ``target`` as
+    ``target``, then each feature scaled, in ``columns`` order) and ``params``
+    (series_id, feature, lo, hi), both computed from one lineage-cut frame.
+    """
+    filled = fill_forward_backward(features.select("series_id", "date", *columns), list(columns))
+    split = filled.select("*", ratio_split_column(train, validation).alias("split"))
+    is_train = F.col("split") == "train"
+    ranged = split.select(
+        "*",
+        *[F.min(F.when(is_train, F.col(c))).over(_whole()).alias(f"_lo_{c}") for c in columns],
+        *[F.max(F.when(is_train, F.col(c))).over(_whole()).alias(f"_hi_{c}") for c in columns],
+    ).checkpoint()
+
+    def scaled(c: str):
+        lo, hi = F.col(f"_lo_{c}"), F.col(f"_hi_{c}")
+        span = F.when(hi == lo, F.lit(1.0)).otherwise(hi - lo)
+        return ((F.col(c) - lo) / span).alias(c)
+
+    rows = ranged.select("series_id", "date", "split", F.col(target).alias("target"), *[scaled(c) for c in columns])
+    per_series = ranged.groupBy("series_id").agg(
+        *[F.first(f"_lo_{c}").alias(f"_lo_{c}") for c in columns],
+        *[F.first(f"_hi_{c}").alias(f"_hi_{c}") for c in columns],
+    )
+    params = per_series.select(
+        "series_id",
+        F.inline(F.array(*[
+            F.struct(F.lit(c).alias("feature"), F.col(f"_lo_{c}").alias("lo"), F.col(f"_hi_{c}").alias("hi"))
+            for c in columns
+        ])),
+    )
+    return rows, params

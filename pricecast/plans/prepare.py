@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricecast.operators import calendar, prepare
+from pricecast.operators import align, calendar, prepare
 from pricecast.session import new_output_path
 from pricecast.sources import sinks, tables
 
@@ -46,6 +46,24 @@ def training_windows(spark: SparkSession, root: str) -> DataFrame:
     return prepare.training_windows(tables.price_store(spark, root))
 
 
+def export_training_sets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Model-ready training, validation and test rows of every series, and their scaler.
+
+    Features are the master table's close, seven as-of macro closes and eight
+    indicators. The rows are written partitioned by ``split`` under
+    ``out/rows`` and the per-series, per-feature scaling parameters under
+    ``out/scaler``; the rows are returned as written.
+    """
+    # Resolving the output folder also sets the checkpoint folder the lineage cut uses.
+    base = (out or new_output_path(spark, "training_sets")).rstrip("/")
+    features = align.model_features(tables.price_store(spark, root), tables.bar_feed(spark, root),
+                                    tables.instruments(spark, root))
+    rows, params = prepare.training_sets(features, align.MODEL_FEATURES)
+    sinks.write_table(params, f"{base}/scaler")
+    written = sinks.write_table(rows, f"{base}/rows", partition_by=["split"])
+    return written.select("series_id", "date", "split", "target", *align.MODEL_FEATURES)
+
+
 # Reference SQL (DuckDB, tables as views by name) stating what the queries return.
 
 FILL_CALENDAR_SQL = """
