@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -66,21 +67,29 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``pricecast`` importable on every Python worker, once per application.
 
     Grouped pandas functions are pickled by reference to this package, so
-    executors need it. The package is zipped into the shared work folder and
-    added with ``addPyFile``, which Spark distributes to all executors.
+    executors need it. The package is zipped in memory, stored in the shared
+    work folder through the Hadoop file system API (any scheme Spark can
+    write), and added with ``addPyFile``, which Spark distributes to all
+    executors.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{work_dir(spark).rstrip('/')}/pricecast-{uuid.uuid4().hex}.zip"
-    local = target[5:] if target.startswith("file:") else target
-    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    target = f"{work_dir(spark).rstrip('/')}/pricecast-{uuid.uuid4().hex}.zip"
+    jpath = sc._jvm.org.apache.hadoop.fs.Path(target)
+    stream = jpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(jpath, True)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
     sc.addPyFile(target)
     _SHIPPED.add(app)
