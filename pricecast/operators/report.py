@@ -156,6 +156,13 @@ def gaussian(seed: int, *cols: Column) -> Column:
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * 3.141592653589793) * u2)
 
 
+def forecast_base(stored: DataFrame, horizon_label: str = "30d") -> DataFrame:
+    """Each series' latest non-NULL stored forecast of a horizon, numbered by date from 1."""
+    base = latest_rows(stored, horizon_label).where(F.col("ensemble_pred").isNotNull())
+    return base.select("series_id", "origin_date", "date", F.col("ensemble_pred").alias("value"),
+                       F.row_number().over(by_series("date")).alias("step"))
+
+
 def fallback_moments(base: DataFrame, last_k: int = 14) -> DataFrame:
     """Mean and population deviation of the last ``last_k`` forecast differences,
     each divided by the last forecast; zero with under two values or a zero divisor.
@@ -187,9 +194,7 @@ def extend_forecast(requests: DataFrame, stored: DataFrame, prices: DataFrame,
     """
     resolved = resolve_horizon(requests)
     req = requests.select("request_id", "series_id").join(resolved, "request_id")
-    base = latest_rows(stored, horizon_label).where(F.col("ensemble_pred").isNotNull())
-    base = base.select("series_id", "origin_date", "date", F.col("ensemble_pred").alias("value"),
-                       F.row_number().over(by_series("date")).alias("step"))
+    base = forecast_base(stored, horizon_label)
     base_info = base.groupBy("series_id").agg(
         F.max("step").alias("_len"), F.max_by("value", "step").alias("_last_value"),
         F.max_by("date", "step").alias("_last_date"), F.first("origin_date").alias("_origin"))

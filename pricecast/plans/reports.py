@@ -70,6 +70,17 @@ def extend_forecast(spark: SparkSession, root: str, seed: int = 42) -> DataFrame
                                   tables.price_store(spark, root), seed)
 
 
+def fallback_moments(spark: SparkSession, root: str) -> DataFrame:
+    """Drift and volatility read from each series' latest stored 30-day forecast itself.
+
+    Mean and population deviation of the step-to-step changes of its last 14
+    values, each divided by its last value; 0 with under two values or a zero
+    last value. Forecast extension uses them when a series has too little price
+    history for return moments.
+    """
+    return report.fallback_moments(report.forecast_base(tables.stored_predictions(spark, root)))
+
+
 def forecast_report(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Dated, converted forecasts of each request's length."""
     return report.forecast_report(tables.report_requests(spark, root), tables.stored_predictions(spark, root),
@@ -143,6 +154,19 @@ SELECT * FROM stored_predictions WHERE horizon = '30d'
 QUALIFY origin_date = max(origin_date) OVER (PARTITION BY series_id)
 """
 
+FALLBACK_MOMENTS_SQL = f"""
+WITH b AS (SELECT series_id, ensemble_pred AS value,
+                  row_number() OVER (PARTITION BY series_id ORDER BY date) AS step
+           FROM ({LATEST_30D_SQL}) p WHERE ensemble_pred IS NOT NULL),
+t AS (SELECT * FROM b QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY step DESC) <= 14),
+d AS (SELECT series_id,
+             (value - lag(value) OVER (PARTITION BY series_id ORDER BY step))
+               / nullif(last_value(value) OVER (PARTITION BY series_id ORDER BY step
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING), 0) AS r
+      FROM t)
+SELECT series_id, coalesce(avg(r), 0.0) AS mu, coalesce(stddev_pop(r), 0.0) AS sigma FROM d GROUP BY series_id
+"""
+
 CONVERT_PRICE_SQL = f"""
 SELECT r.request_id, p.date, p.ensemble_pred / 31.1035 * f.usd_inr_rate * w.weight_grams AS price_local,
        f.usd_inr_rate AS rate, w.weight_grams

@@ -161,3 +161,15 @@ def test_approx_quantiles_rank_error(spark):
         assert row["n"] == n
         rank = sum(1 for x in r if x <= row["q"])
         assert abs(rank - row["p"] * n) <= 0.01 * n + 1
+
+
+def test_fallback_moments_use_the_last_fourteen_changes_over_the_last_value(spark):
+    from pricecast.operators import report
+
+    rows = [("S", k, float(100 + 10 * k)) for k in range(1, 21)]     # 20 steps, changes of 10
+    rows += [("Z", 1, 5.0), ("Z", 2, 0.0)]                           # last value 0: no divisor
+    rows += [("one", 1, 7.0)]                                        # a single value
+    base = spark.createDataFrame(rows, "series_id STRING, step INT, value DOUBLE")
+    got = {r["series_id"]: (r["mu"], r["sigma"]) for r in report.fallback_moments(base).collect()}
+    assert got["S"] == pytest.approx((10.0 / 300.0, 0.0))
+    assert got["Z"] == (0.0, 0.0) and got["one"] == (0.0, 0.0)
