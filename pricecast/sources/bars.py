@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricecast.functions.columns import finite, nan_to_null, trading_date
 
@@ -50,6 +51,13 @@ def normalize_bars(feed: DataFrame) -> DataFrame:
     )
 
 
+def _fixed_width(dtype: T.DataType) -> bool:
+    """Types a hash aggregate can hold in its buffer (no strings, structs or arrays)."""
+    if isinstance(dtype, T.DecimalType):
+        return dtype.precision <= 18
+    return isinstance(dtype, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType))
+
+
 def dedupe_keep_last(bars: DataFrame, keys: tuple[str, ...] = ("series_id", "date"),
                      order: str = "ingest_seq") -> DataFrame:
     """One row per key: the one with the largest ``order`` value.
@@ -57,8 +65,15 @@ def dedupe_keep_last(bars: DataFrame, keys: tuple[str, ...] = ("series_id", "dat
     An aggregate (``max_by``) rather than a window, so that repeated deliveries
     collapse in the map-side partial aggregation before the shuffle; a hot series
     re-downloaded many times costs little shuffle.
+
+    Rows equal in ``order`` are identical, so each column can take its own
+    ``max_by``. With only fixed-width columns that keeps every aggregation
+    buffer primitive and Spark plans a hash aggregate; a string column needs
+    the whole row carried as one struct, which Spark aggregates by sorting.
     """
     payload = [c for c in bars.columns if c not in keys]
+    if all(_fixed_width(bars.schema[c].dataType) for c in payload):
+        return bars.groupBy(*keys).agg(*[F.max_by(c, order).alias(c) for c in payload]).select(*bars.columns)
     latest = F.max_by(F.struct(*payload), F.col(order)).alias("_last")
     return (
         bars.groupBy(*keys)

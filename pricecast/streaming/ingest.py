@@ -27,6 +27,7 @@ from pricecast.sources import bars, sinks, tables
 ROWS = "_rows"
 STATE = "_state"
 COMMITS = "_commits"
+VALUES = ("open", "high", "low", "close", "volume")
 
 
 def stored_in_batch(valid: DataFrame, state: DataFrame) -> DataFrame:
@@ -38,8 +39,10 @@ def stored_in_batch(valid: DataFrame, state: DataFrame) -> DataFrame:
     batch and its date is after the series' state. Aggregates first, so a hot
     series' repeated deliveries collapse before the per-series window.
     """
+    # Rows equal in ingest_seq are identical, so each value takes its own min_by:
+    # primitive buffers keep this a hash aggregate.
     first = valid.groupBy("series_id", "date").agg(
-        F.min_by(F.struct("open", "high", "low", "close", "volume"), "ingest_seq").alias("_row"),
+        *[F.min_by(c, "ingest_seq").alias(c) for c in VALUES],
         F.min("ingest_seq").alias("_seq"),
     )
     later = Window.partitionBy("series_id").orderBy(F.col("date").desc()).rowsBetween(
@@ -50,8 +53,7 @@ def stored_in_batch(valid: DataFrame, state: DataFrame) -> DataFrame:
         (F.col("max_date").isNull() | (F.col("date") > F.col("max_date")))
         & (F.col("_later_seq").isNull() | (F.col("_seq") < F.col("_later_seq")))
     )
-    return with_state.where(keep).select("series_id", "date", *[F.col(f"_row.{c}").alias(c) for c in
-                                                                 ("open", "high", "low", "close", "volume")])
+    return with_state.where(keep).select("series_id", "date", *VALUES)
 
 
 def advance_state(state: DataFrame, valid: DataFrame) -> DataFrame:
