@@ -44,12 +44,23 @@ def incremental_ingest(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
 def _ingest(spark: SparkSession, root: str, as_of: dt.date, out: str | None):
     stored = tables.price_store(spark, root)
     clean = bars.valid_bars(tables.bar_feed(spark, root))
-    table, _ = ingest.incremental_ingest(clean, stored, as_of)
-    path = out or new_output_path(spark, "prices")
-    written = sinks.write_table(table, path)
-    report = ingest.rows_written_per_series(
-        written.join(stored.select("series_id", "date"), ["series_id", "date"], "left_anti"))
-    return written, report
+    written, new_rows = ingest_and_store(spark, clean, stored, as_of, out or new_output_path(spark, "prices"))
+    return written, ingest.rows_written_per_series(new_rows)
+
+
+def ingest_and_store(spark: SparkSession, clean: DataFrame, stored: DataFrame, as_of: dt.date,
+                     path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the new price table to ``path``; return it and the new rows as written.
+
+    The new rows (never sharing a key with a stored row) are written first on
+    their own, and the table is the stored rows plus that delta. Reports and
+    changed-series lists then read the small delta instead of comparing two
+    copies of the whole table.
+    """
+    cand = ingest.ingest_candidates(clean, stored, as_of)
+    new_rows = sinks.write_table(cand, new_output_path(spark, "new_prices"))
+    written = sinks.write_table(stored.select(*bars.CLEAN_COLUMNS).unionByName(new_rows), path)
+    return written, new_rows
 
 
 def incremental_ingest_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
