@@ -72,20 +72,30 @@ def upsert_keep_existing(stored: DataFrame, incoming: DataFrame,
     )
 
 
+def after_high_water_mark(rows: DataFrame, stored: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
+                          first_load_years: int = 5) -> DataFrame:
+    """Rows dated after their series' stored high-water mark and not after ``as_of``.
+
+    A series with no stored rows keeps the trailing ``first_load_years``. The
+    test reads only (series_id, date), so it can run on raw deliveries before
+    they are deduplicated. The high-water mark has one row per stored series;
+    AQE broadcasts it when it is small and splits a hot series' partition
+    when it is not.
+    """
+    hwm = high_water_mark(stored).withColumnRenamed("latest_date", "_hwm")
+    first_start = trailing_start(as_of, first_load_years)
+    cand = rows.where(F.col("date") <= F.lit(as_of)).join(hwm, "series_id", "left")
+    keep = F.when(F.col("_hwm").isNull(), F.col("date") >= first_start).otherwise(F.col("date") > F.col("_hwm"))
+    return cand.where(keep).drop("_hwm")
+
+
 def ingest_candidates(clean: DataFrame, stored: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
                       first_load_years: int = 5) -> DataFrame:
     """Clean bars newer than their series' stored high-water mark, up to ``as_of``.
 
-    A series with no stored rows takes the trailing ``first_load_years``. Bars at
-    or before the mark, corrections included, are never loaded. The literal
-    lower bound keeps a pushed filter on the scan even though the per-series
-    cut-off comes from a join.
+    Bars at or before the mark, corrections included, are never loaded.
     """
-    hwm = high_water_mark(stored).withColumnRenamed("latest_date", "_hwm")
-    first_start = trailing_start(as_of, first_load_years)
-    cand = clean.where(F.col("date") <= F.lit(as_of)).join(hwm, "series_id", "left")
-    keep = F.when(F.col("_hwm").isNull(), F.col("date") >= first_start).otherwise(F.col("date") > F.col("_hwm"))
-    return cand.where(keep).select(*CLEAN_COLUMNS)
+    return after_high_water_mark(clean, stored, as_of, first_load_years).select(*CLEAN_COLUMNS)
 
 
 def incremental_ingest(clean: DataFrame, stored: DataFrame, as_of: dt.date = DEFAULT_AS_OF,

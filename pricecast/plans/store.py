@@ -43,11 +43,20 @@ def incremental_ingest(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
 
 def _ingest(spark: SparkSession, root: str, as_of: dt.date, out: str | None):
     stored = tables.price_store(spark, root)
-    clean = bars.valid_bars(tables.bar_feed(spark, root))
+    clean = new_clean_bars(tables.bar_feed(spark, root), stored, as_of)
     written, new_rows = ingest_and_store(spark, clean, stored, as_of, out or new_output_path(spark, "prices"))
     return written, ingest.rows_written_per_series(new_rows)
 
 
+def new_clean_bars(feed: DataFrame, stored: DataFrame, as_of: dt.date) -> DataFrame:
+    """Clean bars after each series' high-water mark, cut before the dedupe.
+
+    Equal to filtering ``valid_bars`` afterwards, but a daily run shuffles only
+    the deliveries of new dates, not the feed's whole history.
+    """
+    return bars.valid_bars(feed, lambda rows: ingest.after_high_water_mark(rows, stored, as_of))
+
+
 def ingest_and_store(spark: SparkSession, clean: DataFrame, stored: DataFrame, as_of: dt.date,
                      path: str) -> tuple[DataFrame, DataFrame]:
     """Write the new price table to ``path``; return it and the new rows as written.

@@ -8,6 +8,7 @@ it are identical, so "last delivery wins" is a deterministic choice.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,27 +84,34 @@ def dedupe_keep_last(bars: DataFrame, keys: tuple[str, ...] = ("series_id", "dat
     )
 
 
-def latest_deliveries(feed: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+def latest_deliveries(feed: DataFrame, columns: tuple[str, ...] | None = None,
+                      keys_filter: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """normalize_bars then dedupe_keep_last: the last delivery of every bar.
 
     ``columns`` limits the carried values, so the scan reads only what the caller
-    needs (the key and ``ingest_seq`` are always kept).
+    needs (the key and ``ingest_seq`` are always kept). ``keys_filter`` is
+    applied to the typed deliveries before the dedupe; it must keep or drop
+    whole (series_id, date) groups, so the result equals filtering afterwards,
+    but only the kept deliveries are shuffled.
     """
     bars = normalize_bars(feed)
     if columns is not None:
         keep = ["series_id", "date", *[c for c in columns if c not in ("series_id", "date", "ingest_seq")],
                 "ingest_seq"]
         bars = bars.select(*keep)
+    if keys_filter is not None:
+        bars = keys_filter(bars).select(*bars.columns)
     return dedupe_keep_last(bars)
 
 
-def valid_bars(feed: DataFrame) -> DataFrame:
+def valid_bars(feed: DataFrame, keys_filter: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Clean OHLCV: last delivery per date, rows without close dropped, whole volume.
 
-    Volume is truncated toward zero (12.9 gives 12).
+    Volume is truncated toward zero (12.9 gives 12). ``keys_filter`` is as in
+    ``latest_deliveries``.
     """
     return (
-        latest_deliveries(feed, ("open", "high", "low", "close", "volume"))
+        latest_deliveries(feed, ("open", "high", "low", "close", "volume"), keys_filter)
         .where(F.col("close").isNotNull())
         .select(
             "series_id", "date", "open", "high", "low", "close",
