@@ -173,17 +173,35 @@ def backfill(series: DataFrame, clean: DataFrame, stored: DataFrame, chunk_month
     chunk; ``summary`` has one row per series with range counts, rows written
     and the loaded date span.
     """
-    start = _resume_start(series, stored, default_start)
     loaded = (
-        clean.where(F.col("date") <= F.lit(as_of))
-        .join(start, "series_id")
-        .where(F.col("date") >= F.col("_start"))
+        _from_resume_start(clean, series, stored, as_of, default_start)
         .withColumn("chunk", chunk_of(F.col("date"), F.col("_start"), chunk_months).cast("int"))
         .drop("_start")
     )
     return loaded, backfill_summary(series, stored, loaded, chunk_months, as_of, default_start)
 
 
+def _from_resume_start(rows: DataFrame, series: DataFrame, stored: DataFrame, as_of: dt.date,
+                       default_start: dt.date) -> DataFrame:
+    start = _resume_start(series, stored, default_start)
+    return (
+        rows.where(F.col("date") <= F.lit(as_of))
+        .join(start, "series_id")
+        .where(F.col("date") >= F.col("_start"))
+    )
+
+
+def from_resume_start(rows: DataFrame, series: DataFrame, stored: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
+                      default_start: dt.date = HISTORY_START) -> DataFrame:
+    """Rows of the given series dated from their resume date (the day after the
+    latest stored date, else ``default_start``) through ``as_of``.
+
+    The test reads only (series_id, date), so it can cut raw deliveries before
+    they are deduplicated.
+    """
+    return _from_resume_start(rows, series, stored, as_of, default_start).drop("_start")
+
+
 def backfill_summary(series: DataFrame, stored: DataFrame, loaded: DataFrame, chunk_months: int = 6,
                      as_of: dt.date = DEFAULT_AS_OF, default_start: dt.date = HISTORY_START) -> DataFrame:
     """Per series: ranges, non-empty ranges, rows written and the loaded date span."""

@@ -98,7 +98,10 @@ def backfill(spark: SparkSession, root: str, chunk_months: int = 6, as_of: dt.da
     series = feed.select("series_id").distinct()
     stored = tables.price_store(spark, root)
     base = out or new_output_path(spark, "backfill")
-    loaded, _ = ingest.backfill(series, bars.valid_bars(feed), stored, chunk_months, as_of)
+    # The resume cut reads only (series_id, date), so it runs before the dedupe:
+    # a resumed backfill shuffles only the deliveries it may load.
+    clean = bars.valid_bars(feed, lambda rows: ingest.from_resume_start(rows, series, stored, as_of))
+    loaded, _ = ingest.backfill(series, clean, stored, chunk_months, as_of)
     loaded = sinks.write_table(loaded, f"{base}/loaded")
     merged = ingest.upsert_keep_existing(stored, loaded.drop("chunk"))
     sinks.write_table(merged, f"{base}/prices")
