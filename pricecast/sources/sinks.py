@@ -6,12 +6,12 @@ callers report exactly what landed. Paths are always arguments.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricecast.session import new_output_path
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table is readable at ``path``."""
@@ -22,11 +22,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
+                partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet and return the table read back from ``path``.
 
     Reading back cuts the lineage: later stages start from stored files and a
-    lost executor never recomputes the whole job.
+    lost executor never recomputes the whole job. By default an existing
+    ``path`` is an error, never silently replaced.
     """
     writer = df.write.mode(mode)
     if partition_by:
@@ -43,7 +45,7 @@ def append_rows(spark: SparkSession, rows: DataFrame, path: str, schema: T.Struc
     input appends 0 rows and still succeeds.
     """
     if not table_exists(spark, path):
-        spark.createDataFrame([], schema or rows.schema).write.mode("overwrite").parquet(path)
+        spark.createDataFrame([], schema or rows.schema).write.mode("errorifexists").parquet(path)
     observed, appended = counted(rows, "appended")
     observed.write.mode("append").parquet(path)
     return spark.read.parquet(path), appended.get["rows"]
@@ -58,15 +60,16 @@ def counted(rows: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 def replace_table(spark: SparkSession, rows: DataFrame, path: str, skip_empty: bool = False) -> DataFrame | None:
     """Replace all rows of the table at ``path``.
 
-    With ``skip_empty`` an empty source leaves the target untouched (returns
-    ``None``). The rows are written to a staging folder first, so a failure
-    never leaves a half-replaced target and the source may be read from the
-    target itself.
+    Replacing the target's rows is the point of this writer; nothing else is
+    removed. With ``skip_empty`` an empty source leaves the target untouched
+    (returns ``None``). The rows are first written to a fresh staging folder
+    under the work folder, so a failure never leaves a half-replaced target and
+    the source may be read from the target itself.
     """
     if skip_empty and not rows.take(1):
         return None
-    staging = path.rstrip("/") + ".staging"
-    rows.write.mode("overwrite").parquet(staging)
+    staging = new_output_path(spark, "staging")
+    rows.write.mode("errorifexists").parquet(staging)
     spark.read.parquet(staging).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -82,7 +85,7 @@ def export_csv_per_series(rows: DataFrame, path: str, columns: list[str], key: s
         rows.select(key, *columns)
         .repartition(key)
         .sortWithinPartitions(key, order)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy(key)
         .option("header", True)
         .csv(path)
@@ -97,15 +100,3 @@ def read_csv_exports(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def archive_with_timestamp(rows: DataFrame, run_timestamp=None) -> DataFrame:
     ts = F.current_timestamp() if run_timestamp is None else F.lit(run_timestamp).cast("timestamp")
     return rows.withColumn("run_timestamp", ts)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local file listings."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def list_files(path: str, suffix: str) -> list[str]:
-    out = []
-    for root, _, files in os.walk(local_path(path)):
-        out.extend(os.path.join(root, f) for f in files if f.endswith(suffix))
-    return sorted(out)

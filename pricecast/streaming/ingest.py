@@ -7,14 +7,18 @@ of earlier valid deliveries of that series. That cut-off is per series, so it
 is kept as a small state table (one row per series) rather than a global
 watermark.
 
-Exactly-once: each batch writes its rows and its state under its own batch id
-and then a commit marker. A replayed batch finds its marker and does nothing;
-a batch that died before its marker is simply redone, overwriting its own
-partial output. Spark's checkpoint tracks which files were consumed.
+Exactly-once: each attempt at a batch writes its rows and its state under its
+own batch id and attempt id, then a commit marker naming that attempt. A
+replayed batch finds its marker and does nothing; a batch that died before its
+marker is redone as a new attempt, and readers take only committed attempts, so
+nothing is ever overwritten or deleted. Spark's checkpoint tracks which files
+were consumed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -69,11 +73,16 @@ def _valid(batch: DataFrame) -> DataFrame:
         F.col("volume").cast("bigint").alias("volume"), "ingest_seq")
 
 
-def _committed(spark: SparkSession, target: str) -> list[int]:
+def _committed(spark: SparkSession, target: str) -> dict[int, str]:
+    """Committed batch ids and the attempt that counts for each (one row per batch)."""
     path = f"{target}/{COMMITS}"
     if not sinks.table_exists(spark, path):
-        return []
-    return sorted(r["batch_id"] for r in spark.read.parquet(path).select("batch_id").collect())
+        return {}
+    return {r["batch_id"]: r["attempt"] for r in spark.read.parquet(path).select("batch_id", "attempt").collect()}
+
+
+def _part(target: str, kind: str, batch_id: int, attempt: str) -> str:
+    return f"{target}/{kind}/batch_id={batch_id}/attempt={attempt}"
 
 
 def make_batch_writer(spark: SparkSession, target: str, initial_state: DataFrame):
@@ -83,17 +92,19 @@ def make_batch_writer(spark: SparkSession, target: str, initial_state: DataFrame
         done = _committed(spark, target)
         if batch_id in done:
             return
+        # A letter first keeps partition discovery from reading the id as a number.
+        attempt = f"a{uuid.uuid4().hex}"
         prior = [b for b in done if b < batch_id]
         if prior:
-            state = spark.read.parquet(f"{target}/{STATE}/batch_id={max(prior)}")
+            last = max(prior)
+            state = spark.read.parquet(_part(target, STATE, last, done[last]))
         else:
             state = initial_state
         valid = _valid(batch)
-        rows = stored_in_batch(valid, state)
-        rows.write.mode("overwrite").parquet(f"{target}/{ROWS}/batch_id={batch_id}")
-        advance_state(state, valid).write.mode("overwrite").parquet(f"{target}/{STATE}/batch_id={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch_id BIGINT").write.mode("append").parquet(
-            f"{target}/{COMMITS}")
+        stored_in_batch(valid, state).write.mode("errorifexists").parquet(_part(target, ROWS, batch_id, attempt))
+        advance_state(state, valid).write.mode("errorifexists").parquet(_part(target, STATE, batch_id, attempt))
+        spark.createDataFrame([(batch_id, attempt)], "batch_id BIGINT, attempt STRING").write.mode(
+            "append").parquet(f"{target}/{COMMITS}")
 
     return write
 
@@ -124,7 +135,8 @@ def ingested_table(spark: SparkSession, stored_prices: DataFrame, target: str) -
     committed = _committed(spark, target)
     if not committed:
         return base
-    rows = spark.read.parquet(f"{target}/{ROWS}").where(F.col("batch_id").isin(committed)).drop("batch_id")
+    commits = spark.createDataFrame(sorted(committed.items()), "batch_id BIGINT, attempt STRING")
+    rows = spark.read.parquet(f"{target}/{ROWS}").join(F.broadcast(commits), ["batch_id", "attempt"], "left_semi")
     return base.unionByName(rows.select(*bars.CLEAN_COLUMNS))
 
 

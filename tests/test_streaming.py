@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from oracle_support import compare, duckdb_over
+from pricecast.operators.ingest import high_water_mark
 from pricecast.sources import tables
 from pricecast.streaming import ingest
 
@@ -55,3 +56,24 @@ def test_batches_restart_and_replay(spark, sf001, scratch):
     writer(spark.read.parquet(f"{many}/landed/bars_000.parquet"), 0)
     after = sorted(map(tuple, ingest.ingested_table(spark, stored, f"{many}/target").collect()))
     assert after == before
+
+
+def test_uncommitted_attempt_is_ignored_and_redone(spark, sf001, scratch):
+    src = os.path.join(sf001, "bar_feed.parquet")
+    stored = tables.price_store(spark, sf001)
+    target = os.path.join(scratch, "target")
+    _land(src, f"{scratch}/landed", 2)
+    batch = spark.read.parquet(f"{scratch}/landed/bars_000.parquet")
+    # A batch that died after writing rows but before its commit marker.
+    junk = spark.createDataFrame([("ZZZ", None, 1.0, 1.0, 1.0, 1.0, 1)],
+                                 "series_id STRING, date DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, "
+                                 "volume BIGINT")
+    junk.write.parquet(f"{target}/_rows/batch_id=0/attempt=adead")
+    assert ingest.ingested_table(spark, stored, target).where("series_id = 'ZZZ'").count() == 0
+    initial = high_water_mark(stored).withColumnRenamed("latest_date", "max_date")
+    writer = ingest.make_batch_writer(spark, target, initial)
+    writer(batch, 0)
+    writer(batch, 0)
+    table = ingest.ingested_table(spark, stored, target)
+    assert table.where("series_id = 'ZZZ'").count() == 0
+    assert table.groupBy("series_id", "date").count().where("count > 1").count() == 0
