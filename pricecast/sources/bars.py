@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricecast.functions.columns import finite, nan_to_null, trading_date
+from pricecast.session import work_dir
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
 NORMALIZED_COLUMNS = (
@@ -136,11 +137,25 @@ def read_bars(clean: DataFrame, as_of: dt.date = dt.date(2026, 12, 31),
     hi = F.lit(end) if end is not None else F.date_add(F.lit(as_of), 1)
     lo = F.lit(start) if start is not None else trailing_start(as_of, period_years)
     out = clean.where((F.col("date") >= lo) & (F.col("date") < hi))
-    if require_rows and not out.take(1):
-        raise EmptyResultError("no bars in the requested range")
+    if require_rows:
+        out = _nonempty(out, "no bars in the requested range")
     return out
 
 
+def _nonempty(df: DataFrame, message: str) -> DataFrame:
+    """``df`` computed once into the checkpoint folder, or an error when it has no rows.
+
+    Probing the unsaved plan would run the whole feed shuffle twice (once for
+    the probe, once for the caller); the checkpoint is probed instead and the
+    caller reads it too.
+    """
+    work_dir(df.sparkSession)
+    saved = df.checkpoint(eager=True)
+    if not saved.take(1):
+        raise EmptyResultError(message)
+    return saved
+
+
 def close_history(feed: DataFrame, since: dt.date = dt.date(2000, 1, 1)) -> DataFrame:
     """Close-only legacy history: last deliveries from ``since`` on, missing closes kept.
 
@@ -163,6 +178,6 @@ def model_series(feed: DataFrame, require_rows: bool = True) -> DataFrame:
     No usable row at all is an error rather than an empty success.
     """
     out = latest_deliveries(feed, ("close",)).where(finite("close")).select("series_id", "date", "close")
-    if require_rows and not out.take(1):
-        raise EmptyResultError("no usable closes")
+    if require_rows:
+        out = _nonempty(out, "no usable closes")
     return out
