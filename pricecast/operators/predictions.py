@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.functions.columns import round_half_up
@@ -53,20 +53,25 @@ def predictions_for_horizon(stored: DataFrame, horizon: str = "30d") -> DataFram
         "series_id", "date", "origin_date", "ensemble_pred")
 
 
+def at_latest_origin(rows: DataFrame) -> DataFrame:
+    """The rows at each series' latest ``origin_date``.
+
+    A per-series maximum (partially aggregated before its shuffle) joined back
+    on (series_id, origin_date), rather than a window over each series' whole
+    history: a series with a great many stored origins is spread over them.
+    """
+    latest = rows.groupBy("series_id").agg(F.max("origin_date").alias("origin_date"))
+    return rows.join(latest, ["series_id", "origin_date"], "left_semi")
+
+
 def latest_forecast(stored: DataFrame, horizon: str = "30d") -> DataFrame:
     """Rows of one horizon at each series' latest origin, NULL blends dropped.
 
     The latest origin is taken over all rows of the horizon before NULLs are
     dropped.
     """
-    rows = stored.where(F.col("horizon") == horizon)
-    latest = Window.partitionBy("series_id")
-    return (
-        rows.select("series_id", "date", "origin_date", "ensemble_pred",
-                    F.max("origin_date").over(latest).alias("_latest"))
-        .where((F.col("origin_date") == F.col("_latest")) & F.col("ensemble_pred").isNotNull())
-        .drop("_latest")
-    )
+    rows = stored.where(F.col("horizon") == horizon).select("series_id", "date", "origin_date", "ensemble_pred")
+    return at_latest_origin(rows).where(F.col("ensemble_pred").isNotNull())
 
 
 def forecast_stats(stored: DataFrame, horizon: str = "30d") -> DataFrame:

@@ -12,6 +12,7 @@ from pricecast.functions.columns import by_series, ratio, round_half_up
 from pricecast.operators.asof import asof_latest
 from pricecast.operators.calendar import recent_history
 from pricecast.operators.explore import return_moments
+from pricecast.operators.predictions import at_latest_origin
 
 # Preset report lengths in days; the stored horizon label read is the preset.
 PRESET_DAYS = (("1d", 1), ("7d", 7), ("30d", 30), ("1y", 365), ("5y", 1825))
@@ -69,13 +70,8 @@ def usd_per_ounce_to_local(price: Column, rate: Column, grams: Column) -> Column
 
 def latest_rows(stored: DataFrame, horizon: str = "30d") -> DataFrame:
     """All rows of a horizon at each series' latest origin, NULL blends included."""
-    rows = stored.where(F.col("horizon") == horizon)
-    return (
-        rows.select("series_id", "date", "origin_date", "ensemble_pred",
-                    F.max("origin_date").over(Window.partitionBy("series_id")).alias("_latest"))
-        .where(F.col("origin_date") == F.col("_latest"))
-        .drop("_latest")
-    )
+    rows = stored.where(F.col("horizon") == horizon).select("series_id", "date", "origin_date", "ensemble_pred")
+    return at_latest_origin(rows)
 
 
 def convert_price(requests: DataFrame, stored: DataFrame, fx_rates: DataFrame) -> DataFrame:

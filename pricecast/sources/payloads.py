@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.functions.columns import finite_or_null, parse_iso_date
@@ -27,13 +27,14 @@ def read_observations(payloads: DataFrame, since: dt.date = OBSERVATIONS_START)
     are not finite numbers (``.``, empty, ``NaN``, ``n/a``) become NULL and the
     rows are kept. The value fills open, high, low and close; volume is 0.
     """
-    parsed = payloads.where(F.col("http_status") == 200).select(
-        "series_code", "payload_id", "fetched_at",
-        F.from_json("body", OBSERVATIONS_SCHEMA).getField("observations").alias("obs"),
-    ).where(F.size("obs") > 0)
-    latest = Window.partitionBy("series_code").orderBy(F.col("fetched_at").desc(), F.col("payload_id").desc())
-    chosen = parsed.select("*", F.row_number().over(latest).alias("_rn")).where(F.col("_rn") == 1)
-    rows = chosen.select("series_code", "payload_id", F.explode("obs").alias("o")).select(
+    observations = F.from_json("body", OBSERVATIONS_SCHEMA).getField("observations")
+    usable = payloads.where((F.col("http_status") == 200) & (F.size(observations) > 0))
+    # Choose by the small columns only: a code fetched very many times never
+    # sends its bodies through a shuffle, only one id per code comes back.
+    latest = usable.groupBy("series_code").agg(
+        F.max(F.struct("fetched_at", "payload_id")).getField("payload_id").alias("payload_id"))
+    chosen = usable.join(latest, ["series_code", "payload_id"], "left_semi")
+    rows = chosen.select("series_code", "payload_id", F.explode(observations).alias("o")).select(
         "series_code",
         parse_iso_date(F.col("o.date")).alias("date"),
         "payload_id",
