@@ -77,9 +77,15 @@ def minmax_scale(prices: DataFrame, test: int = 30, validation: int = 200) -> Da
     )
 
 
-def scale_parameters(scaled: DataFrame) -> DataFrame:
-    """One row of scaling parameters per series, for storing beside a fitted model."""
-    return scaled.groupBy("series_id").agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))
+def scale_parameters(scaled: DataFrame, version: str | None = None) -> DataFrame:
+    """One row of scaling parameters per series and version, for storing beside a fitted model.
+
+    ``version`` defaults to the run time as ``yyyyMMdd_HHmmss``, the registry's
+    version format.
+    """
+    v = F.lit(version) if version is not None else F.date_format(F.current_timestamp(), "yyyyMMdd_HHmmss")
+    return scaled.groupBy("series_id").agg(F.first("lo").alias("lo"), F.first("hi").alias("hi")).select(
+        "series_id", v.alias("version"), "lo", "hi")
 
 
 def inverse_scale(df: DataFrame, value: str, params: DataFrame) -> DataFrame:

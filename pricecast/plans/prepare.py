@@ -34,10 +34,11 @@ def split_by_tail(spark: SparkSession, root: str) -> DataFrame:
     return prepare.split_by_tail(tables.price_store(spark, root))
 
 
-def minmax_scale(spark: SparkSession, root: str, params_out: str | None = None) -> DataFrame:
-    """Closes scaled to the training range; the per-series parameters are stored too."""
+def minmax_scale(spark: SparkSession, root: str, params_out: str | None = None,
+                 version: str | None = None) -> DataFrame:
+    """Closes scaled to the training range; the parameters are stored per series and version."""
     scaled = prepare.minmax_scale(tables.price_store(spark, root))
-    sinks.write_table(prepare.scale_parameters(scaled), params_out or new_output_path(spark, "scaler"))
+    sinks.write_table(prepare.scale_parameters(scaled, version), params_out or new_output_path(spark, "scaler"))
     return scaled
 
 

@@ -44,3 +44,18 @@ def test_constant_feature_and_series_independence(spark):
     a_rows = rows.where("series_id = 'A'").collect()
     assert {r["close"] for r in a_rows} == {0.0}            # zero range divides by 1
     assert rows.count() == 20
+
+
+def test_scaler_parameters_are_stored_per_series_and_version(spark, sf001, scratch):
+    import os
+
+    from pricecast.plans import prepare as plans
+
+    out = os.path.join(scratch, "scaler")
+    scaled = plans.minmax_scale(spark, sf001, params_out=out, version="20270104_030000")
+    params = spark.read.parquet(out)
+    assert params.columns == ["series_id", "version", "lo", "hi"]
+    got = {(r["series_id"], r["version"]): (r["lo"], r["hi"]) for r in params.collect()}
+    want = {(r["series_id"], "20270104_030000"): (r["lo"], r["hi"])
+            for r in scaled.select("series_id", "lo", "hi").distinct().collect()}
+    assert got == want
