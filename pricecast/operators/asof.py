@@ -1,10 +1,11 @@
 """As-of lookups: the latest right-side value at or before each left-side time.
 
-Spark has no as-of join. The time line is cut into buckets (days by default);
+Spark has no as-of join. The time line is cut into buckets (hours by default);
 within a bucket a window over the union of both sides carries the latest
-right value forward, and a small per-bucket table (one row per bucket, bounded
-by the time span, not by the data) carries values across bucket boundaries.
-No unpartitioned window ever touches the fact rows.
+right value forward, and a small per-bucket table (one row per bucket that
+holds data, bounded by the time span, not by the data) carries values across
+bucket boundaries. No unpartitioned window ever touches the fact rows, and a
+busy day is spread over its hours. The bucket size never changes the result.
 """
 
 from __future__ import annotations
@@ -15,16 +16,18 @@ from pyspark.sql import functions as F
 
 def asof_latest(left: DataFrame, left_time: str, right: DataFrame, right_time: str,
                 value: str, tiebreak: str, keys: tuple[str, ...] = (),
-                bucket: str = "day") -> DataFrame:
+                bucket: str = "hour") -> DataFrame:
     """Attach to each left row the ``value`` of the latest right row with time <= left time.
 
-    Right-side ties on time go to the larger ``tiebreak``. Returns the left rows
-    with ``asof_value`` (NULL when no right row qualifies). ``keys`` optionally
-    restricts matches to equal key values.
+    Right rows without a value are skipped, so the result is the latest known
+    value. Right-side ties on time go to the larger ``tiebreak``. Returns the
+    left rows with ``asof_value`` (NULL when no right row qualifies). ``keys``
+    optionally restricts matches to equal key values.
     """
     lt = F.col("_t")
-    r = right.select(*keys, F.col(right_time).alias("_t"), F.col(tiebreak).alias("_tb"),
-                     F.col(value).alias("_v"), F.lit(0).alias("_side"))
+    r = right.where(F.col(value).isNotNull()).select(
+        *keys, F.col(right_time).alias("_t"), F.col(tiebreak).alias("_tb"),
+        F.col(value).alias("_v"), F.lit(0).alias("_side"))
     left_cols = left.columns
     l_tagged = left.select("*", F.col(left_time).alias("_t"), F.lit(None).cast(r.schema["_tb"].dataType).alias("_tb"),
                            F.lit(None).cast(r.schema["_v"].dataType).alias("_v"), F.lit(1).alias("_side"))
