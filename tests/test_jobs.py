@@ -53,3 +53,24 @@ def test_rerun_gives_the_same_table_and_dry_run_writes_nothing(spark, sf001, scr
     assert sorted(map(tuple, a.select(*cols).collect())) == sorted(map(tuple, b.select(*cols).collect()))
     jobs.daily_forecast_job(spark, sf001, out=os.path.join(scratch, "dry"), run_id="r2", dry_run=True)
     assert not os.path.exists(os.path.join(scratch, "dry"))
+
+
+def test_promoted_versions_point_at_their_fitted_parameters(spark, sf001, scratch):
+    import datetime as dt
+    import os
+
+    from pyspark.sql import functions as F
+
+    from pricecast.plans import jobs
+
+    out = os.path.join(scratch, "retrain")
+    when = dt.datetime(2027, 1, 4, 3, 0, 0)
+    decided = jobs.retrain_and_promote(spark, sf001, registered_at=when, out=out)
+    promoted = {r["series_id"] for r in decided.where("promote").collect()}
+    assert promoted
+    reg = spark.read.parquet(os.path.join(out, "registry"))
+    new = reg.where(F.col("registered_at") == F.lit(when)).collect()
+    assert {r["series_id"] for r in new} == promoted
+    for path in {r["artifact_path"] for r in new}:
+        fitted = {r["series_id"] for r in spark.read.parquet(path).select("series_id").collect()}
+        assert {r["series_id"] for r in new if r["artifact_path"] == path} <= fitted
