@@ -277,6 +277,25 @@ def changed_series(before: DataFrame, after: DataFrame) -> DataFrame:
     return a.exceptAll(b).unionByName(b.exceptAll(a)).select("series_id").distinct()
 
 
+def incremental_indicator_table(prices: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The indicator table with each series' newest price ``updated_at`` as ``prices_updated_at``.
+
+    Given the table a previous build stored, only series whose prices were
+    updated since (or that are new) are recomputed; other series keep their
+    stored rows, and series no longer priced are dropped. Without one, every
+    series is computed.
+    """
+    stamps = prices.groupBy("series_id").agg(F.max("updated_at").alias("prices_updated_at"))
+    if stored is None:
+        return indicator_table(prices).join(stamps, "series_id")
+    seen = stored.groupBy("series_id").agg(F.max("prices_updated_at").alias("_seen"))
+    changed = stamps.join(seen, "series_id", "left").where(
+        F.col("_seen").isNull() | (F.col("prices_updated_at") > F.col("_seen"))).select("series_id")
+    fresh = indicator_table(prices.join(changed, "series_id", "left_semi")).join(stamps, "series_id")
+    kept = stored.join(changed, "series_id", "left_anti").join(stamps.select("series_id"), "series_id", "left_semi")
+    return kept.unionByName(fresh.select(*kept.columns))
+
+
 def refresh_indicators(prices: DataFrame, stored: DataFrame | None,
                        changed: DataFrame | None) -> DataFrame:
     """Indicator table after recomputing only the changed series.

@@ -67,3 +67,62 @@ def test_partition_count_does_not_change_results(spark):
     one = ind.indicator_frame(p.repartition(1)).orderBy("date").collect()
     many = ind.indicator_frame(p.repartition(7)).orderBy("date").collect()
     assert one == many
+
+
+def test_refreshing_changed_series_equals_a_full_recompute(spark):
+    import datetime as dt
+
+    from pricecast.operators import indicators as ind
+    from frames import prices
+
+    a = [100.0 + ((7 * i) % 11) for i in range(70)]
+    b = [50.0 + ((5 * i) % 7) for i in range(70)]
+    before = prices(spark, a[:60], "A", spread=1.0).unionByName(prices(spark, b, "B", spread=0.5))
+    stored = ind.indicator_table(before)
+    # A late correction inside A's history and ten new bars: every later EMA of A changes.
+    changed_a = a[:20] + [a[20] + 5.0] + a[21:]
+    after = prices(spark, changed_a, "A", spread=1.0).unionByName(prices(spark, b, "B", spread=0.5))
+    changed = ind.changed_series(before, after)
+    assert [r["series_id"] for r in changed.collect()] == ["A"]
+    refreshed = ind.refresh_indicators(after, stored, changed)
+    full = ind.indicator_table(after)
+    assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, full.select(*refreshed.columns).collect()))
+    assert refreshed.where("series_id = 'A'").agg({"date": "max"}).collect()[0][0] == dt.date(2020, 1, 1) + dt.timedelta(days=69)
+
+
+def test_indicator_table_recomputes_only_series_with_updated_prices(spark, sf001, scratch):
+    import datetime as dt
+    import os
+
+    from pyspark.sql import functions as F
+
+    from pricecast.plans import indicators as plans
+    from pricecast.sources import tables
+
+    first = os.path.join(scratch, "first")
+    before = plans.indicator_table(spark, sf001, out=first)
+    # Rebuilding from unchanged prices keeps every stored row.
+    again = plans.indicator_table(spark, sf001, out=os.path.join(scratch, "again"), current=first)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, before.collect()))
+
+    # A copy of the tables where one series' early close was corrected later (made up for the test).
+    root = os.path.join(scratch, "root")
+    os.makedirs(root)
+    for name in tables.TABLE_NAMES:
+        if name != "price_store":
+            os.symlink(os.path.join(sf001, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    prices = tables.price_store(spark, sf001)
+    target = prices.groupBy("series_id").count().orderBy(F.desc("count"), "series_id").first()["series_id"]
+    first_day = prices.where(F.col("series_id") == target).agg(F.min("date")).first()[0]
+    hit = (F.col("series_id") == target) & (F.col("date") == F.lit(first_day))
+    prices.select(
+        "series_id", "date", "open", "high", "low",
+        F.when(hit, F.col("close") * 1.5).otherwise(F.col("close")).alias("close"), "volume",
+        F.when(hit, F.lit(dt.datetime(2030, 1, 1))).otherwise(F.col("updated_at")).alias("updated_at"),
+    ).write.parquet(os.path.join(root, "price_store.parquet"))
+
+    refreshed = plans.indicator_table(spark, root, out=os.path.join(scratch, "refreshed"), current=first)
+    full = plans.indicator_table(spark, root, out=os.path.join(scratch, "full"))
+    assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, full.collect()))
+    changed = refreshed.where(F.col("series_id") == target).exceptAll(before.where(F.col("series_id") == target))
+    assert changed.count() > 0
