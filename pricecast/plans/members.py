@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricecast.operators import members, predictions
 from pricecast.session import new_output_path
@@ -74,8 +77,10 @@ def archive_forecast(spark: SparkSession, root: str, target: str | None = None)
     """Pretrained mean paths as one vector per horizon, appended to the archive table."""
     rows = members.archive_vectors(_members(spark, root))
     path = target or new_output_path(spark, "forecast_archive")
-    sinks.append_rows(spark, sinks.archive_with_timestamp(rows), path)
-    return rows
+    run_timestamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    written, _ = sinks.append_rows(spark, sinks.archive_with_timestamp(rows, run_timestamp), path)
+    # This run's rows, read back rather than recomputed.
+    return written.where(F.col("run_timestamp") == F.lit(run_timestamp)).drop("run_timestamp")
 
 
 # Reference SQL (DuckDB, tables as views by name) stating what the queries return.
