@@ -52,6 +52,11 @@ def find_gaps(spark: SparkSession, root: str, max_days: int = 4) -> DataFrame:
     return ingest.find_gaps(bars.valid_bars(tables.bar_feed(spark, root)), max_days)
 
 
+def feed_quality(spark: SparkSession, root: str, late_days: int = 7) -> DataFrame:
+    """Copies, junk dates, re-deliveries, corrections, missing closes and late arrivals per series and source."""
+    return bars.feed_quality(tables.bar_feed(spark, root), late_days)
+
+
 def fill_missing(spark: SparkSession, root: str) -> DataFrame:
     """Last deliveries with missing prices filled forward, then backward."""
     latest = bars.latest_deliveries(tables.bar_feed(spark, root), ("open", "high", "low", "close"))
@@ -126,3 +131,29 @@ FROM ({LATEST_DELIVERIES_SQL}) d
 WINDOW w AS (PARTITION BY series_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
        f AS (PARTITION BY series_id ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
 """
+
+FEED_QUALITY_SQL = r"""
+WITH d AS (
+  SELECT series_id, source, ingest_seq, count(*) AS copies,
+         any_value(CASE WHEN regexp_full_match(substr(trim(price_date), 1, 10), '\d{4}-\d{2}-\d{2}')
+                        THEN try_strptime(substr(trim(price_date), 1, 10), '%Y-%m-%d')::DATE END) AS date,
+         any_value(CASE WHEN isnan(close) THEN NULL ELSE close END) AS close,
+         any_value(landed_at) AS landed_at
+  FROM bar_feed GROUP BY series_id, source, ingest_seq),
+b AS (
+  SELECT series_id, source, date, count(*) AS deliveries, sum(copies) AS rows,
+         count(DISTINCT close) AS closes, count(*) FILTER (WHERE close IS NULL) AS missing,
+         count(*) FILTER (WHERE datediff('day', date, landed_at::DATE) > 7) AS late
+  FROM d GROUP BY series_id, source, date)
+SELECT series_id, source, sum(rows)::BIGINT AS rows, (sum(rows) - sum(deliveries))::BIGINT AS repeated_rows,
+       sum(deliveries)::BIGINT AS deliveries,
+       coalesce(sum(deliveries) FILTER (WHERE date IS NULL), 0)::BIGINT AS unparsed_dates,
+       count(date) AS bars,
+       coalesce(sum(deliveries - 1) FILTER (WHERE date IS NOT NULL), 0)::BIGINT AS redeliveries,
+       count(*) FILTER (WHERE date IS NOT NULL AND closes > 1) AS corrected_bars,
+       coalesce(sum(missing) FILTER (WHERE date IS NOT NULL), 0)::BIGINT AS missing_close,
+       coalesce(sum(late) FILTER (WHERE date IS NOT NULL), 0)::BIGINT AS late_deliveries,
+       min(date) AS first_date, max(date) AS last_date
+FROM b GROUP BY series_id, source
+"""
+

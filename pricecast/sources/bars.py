@@ -181,3 +181,55 @@ def model_series(feed: DataFrame, require_rows: bool = True) -> DataFrame:
     if require_rows:
         out = _nonempty(out, "no usable closes")
     return out
+
+
+def feed_quality(feed: DataFrame, late_days: int = 7) -> DataFrame:
+    """Delivery quality of the landed feed per series and source.
+
+    A delivery is one ``ingest_seq`` (rows sharing it are identical copies); a
+    bar is one parsed trading date. Per (series_id, source): ``rows``;
+    ``repeated_rows`` (copies beyond the first); ``deliveries``;
+    ``unparsed_dates`` (deliveries whose date does not parse); ``bars``;
+    ``redeliveries`` (deliveries of a bar after its first); ``corrected_bars``
+    (bars delivered with more than one distinct close); ``missing_close``
+    (deliveries of a bar with a NULL or NaN close); ``late_deliveries`` (landed
+    more than ``late_days`` days after the trading date); and the first and
+    last trading date.
+
+    Three aggregates: by delivery, so copies collapse before any shuffle; by
+    bar, so a heavily re-delivered series spreads over its dates; then by
+    series and source over one row per bar.
+    """
+    close = nan_to_null("close")
+    per_delivery = feed.groupBy("series_id", "source", "ingest_seq").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.first(trading_date("price_date")).alias("date"),
+        F.first(close).alias("close"),
+        F.first("landed_at").alias("landed_at"),
+    )
+    per_bar = per_delivery.groupBy("series_id", "source", "date").agg(
+        F.count(F.lit(1)).alias("_deliveries"),
+        F.sum("_copies").alias("_rows"),
+        F.count_distinct("close").alias("_closes"),
+        F.count_if(F.col("close").isNull()).alias("_missing"),
+        F.count_if(F.datediff(F.to_date("landed_at"), F.col("date")) > late_days).alias("_late"),
+    )
+    parsed = F.col("date").isNotNull()
+
+    def when_parsed(c):
+        return F.coalesce(F.sum(F.when(parsed, c)), F.lit(0)).cast("bigint")
+
+    return per_bar.groupBy("series_id", "source").agg(
+        F.sum("_rows").cast("bigint").alias("rows"),
+        (F.sum("_rows") - F.sum("_deliveries")).cast("bigint").alias("repeated_rows"),
+        F.sum("_deliveries").cast("bigint").alias("deliveries"),
+        F.coalesce(F.sum(F.when(~parsed, F.col("_deliveries"))), F.lit(0)).cast("bigint").alias("unparsed_dates"),
+        F.count("date").alias("bars"),
+        when_parsed(F.col("_deliveries") - 1).alias("redeliveries"),
+        F.count_if(parsed & (F.col("_closes") > 1)).alias("corrected_bars"),
+        when_parsed(F.col("_missing")).alias("missing_close"),
+        when_parsed(F.col("_late")).alias("late_deliveries"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )
+

@@ -173,3 +173,30 @@ def test_fallback_moments_use_the_last_fourteen_changes_over_the_last_value(spar
     got = {r["series_id"]: (r["mu"], r["sigma"]) for r in report.fallback_moments(base).collect()}
     assert got["S"] == pytest.approx((10.0 / 300.0, 0.0))
     assert got["Z"] == (0.0, 0.0) and got["one"] == (0.0, 0.0)
+
+
+def test_feed_quality_counts(spark):
+    import datetime as dt
+
+    from frames import FEED_SCHEMA
+    from pricecast.sources import bars as src
+
+    t = dt.datetime
+    nan = float("nan")
+    # Made-up deliveries: a copy, a late correction, a junk date, a NaN and a NULL close.
+    rows = [
+        ("A", "2024-01-02", 1.0, 1.0, 1.0, 10.0, None, 5.0, "s", 1, t(2024, 1, 2, 12)),
+        ("A", "2024-01-02", 1.0, 1.0, 1.0, 10.0, None, 5.0, "s", 1, t(2024, 1, 2, 12)),
+        ("A", "2024-01-02 00:00:00", 1.0, 1.0, 1.0, 11.0, None, 5.0, "s", 2, t(2024, 1, 20, 8)),
+        ("A", "n/a", 1.0, 1.0, 1.0, 5.0, None, 5.0, "s", 3, t(2024, 1, 3, 8)),
+        ("A", "2024-01-03", 1.0, 1.0, 1.0, nan, None, 5.0, "s", 4, t(2024, 1, 3, 8)),
+        ("A", " 2024-01-03", 1.0, 1.0, 1.0, None, None, 5.0, "s", 5, t(2024, 1, 4, 8)),
+        ("A", "2024-01-03", 1.0, 1.0, 1.0, 7.0, None, 5.0, "t", 6, t(2024, 1, 3, 8)),
+    ]
+    out = {(r["series_id"], r["source"]): r.asDict() for r in src.feed_quality(spark.createDataFrame(rows, FEED_SCHEMA)).collect()}
+    s = out[("A", "s")]
+    assert (s["rows"], s["repeated_rows"], s["deliveries"], s["unparsed_dates"], s["bars"]) == (6, 1, 5, 1, 2)
+    assert (s["redeliveries"], s["corrected_bars"], s["missing_close"], s["late_deliveries"]) == (2, 1, 2, 1)
+    assert (s["first_date"], s["last_date"]) == (dt.date(2024, 1, 2), dt.date(2024, 1, 3))
+    u = out[("A", "t")]
+    assert (u["rows"], u["bars"], u["redeliveries"], u["corrected_bars"], u["missing_close"]) == (1, 1, 0, 0, 0)
