@@ -129,3 +129,78 @@ def test_stream_rule_does_not_depend_on_batching(spark, drawn, cut, mark):
             got[(r["series_id"], r["date"])] = r["close"]
         state = stream.advance_state(state, valid)
     assert got == _stream_brute_force(rows, hwm)
+
+
+MEMBER_SCHEMA = ("series_id STRING, model STRING, origin_date DATE, sample_id INT, step INT, value DOUBLE, "
+                 "produced_at TIMESTAMP")
+member_values = st.dictionaries(st.integers(min_value=1, max_value=8),
+                                st.one_of(st.none(), st.floats(min_value=-100, max_value=100, allow_nan=False)),
+                                max_size=8)
+
+
+@SETTINGS
+@given(pre=member_values, tr=member_values)
+def test_blend_fallbacks_and_fill(spark, pre, tr):
+    from pricecast.operators import members
+
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [("S", "pretrained", D0, 0, k, v, t0) for k, v in pre.items()]
+    rows += [("S", "trained", D0, None, k, v, t0) for k, v in tr.items()]
+    got = {r["step"]: r["value"] for r in
+           members.blend_forecasts(spark.createDataFrame(rows, MEMBER_SCHEMA), 0.6, 0.4).collect()}
+    last = max(list(pre) + list(tr), default=0)
+    raw = {}
+    for k in range(1, last + 1):
+        c, n = pre.get(k), tr.get(k)
+        raw[k] = 0.6 * c + 0.4 * n if c is not None and n is not None else (c if c is not None else n)
+    want = {}
+    for k in range(1, last + 1):
+        earlier = [raw[j] for j in range(k, 0, -1) if raw[j] is not None]
+        later = [raw[j] for j in range(k, last + 1) if raw[j] is not None]
+        want[k] = earlier[0] if earlier else (later[0] if later else None)
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert (got[k] is None and v is None) or got[k] == pytest.approx(v, rel=1e-12, abs=1e-12)
+
+
+@SETTINGS
+@given(last_stored=st.one_of(st.none(), st.integers(min_value=0, max_value=900)),
+       k=st.integers(min_value=1, max_value=12), span=st.integers(min_value=0, max_value=900))
+def test_backfill_range_bounds(spark, last_stored, k, span):
+    from pricecast.operators import ingest as ops
+
+    start_default = dt.date(2020, 1, 1)
+    as_of = start_default + dt.timedelta(days=span)
+    stored_rows = [] if last_stored is None else [("A", start_default + dt.timedelta(days=last_stored))]
+    stored = spark.createDataFrame(stored_rows, "series_id STRING, date DATE")
+    series = spark.createDataFrame([("A",)], "series_id STRING")
+    got = [(r["chunk"], r["range_start"], r["range_end"]) for r in
+           ops.backfill_ranges(series, stored, k, as_of, start_default).orderBy("chunk").collect()]
+    start = start_default if last_stored is None else stored_rows[0][1] + dt.timedelta(days=1)
+    want = []
+    if start <= as_of:
+        bounds = [start]
+        m = start.year * 12 + start.month - 1 + k
+        while dt.date(m // 12, m % 12 + 1, 1) <= as_of:
+            bounds.append(dt.date(m // 12, m % 12 + 1, 1))
+            m += k
+        bounds.append(as_of + dt.timedelta(days=1))
+        want = [(i + 1, a, b) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
+    assert got == want
+
+
+@SETTINGS
+@given(observed=st.dictionaries(st.integers(min_value=0, max_value=20),
+                                st.floats(min_value=1, max_value=100), min_size=1, max_size=10))
+def test_fill_calendar_carries_the_latest_close(spark, observed):
+    from pricecast.operators import calendar
+
+    rows = [("A", D0 + dt.timedelta(days=d), c) for d, c in observed.items()]
+    df = spark.createDataFrame(rows, "series_id STRING, date DATE, close DOUBLE")
+    got = {r["date"]: (r["close"], r["is_observed"]) for r in calendar.fill_calendar(df).collect()}
+    lo, hi = min(observed), max(observed)
+    want = {}
+    for d in range(lo, hi + 1):
+        src = max(x for x in observed if x <= d)
+        want[D0 + dt.timedelta(days=d)] = (observed[src], d in observed)
+    assert got == want
