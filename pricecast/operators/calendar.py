@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from pricecast.functions.columns import by_series
 
+
 def _w():
     return by_series("date")
 
 
-
 def fill_calendar(prices: DataFrame, value: str = "close") -> DataFrame:
     """One row per calendar day from each series' first to last date, close filled forward.
 

@@ -24,11 +24,11 @@ from pricecast.operators.prepare import tail_split_column
 from pricecast.operators.report import gaussian
 from pricecast.session import ship_package
 
+
 def _desc():
     return Window.partitionBy("series_id").orderBy(F.col("date").desc())
 
 
-
 def drift_forecast(prices: DataFrame, horizon: int = 30, window: int = 30) -> DataFrame:
     """Straight-line drift from the last n = min(window, rows) closes.
 
@@ -59,6 +59,7 @@ def forecast_dates(prices: DataFrame, horizon: int = 30) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Sampled forecasts from a pretrained model (no fitting).
 
+
 def bootstrap_sampled_forecast(prices: DataFrame, horizon: int = 30, samples: int = 20,
                                context: int = 512, seed: int = 42) -> DataFrame:
     """Sample paths by resampling each series' recent log returns (a seeded bootstrap).

@@ -22,11 +22,11 @@ from pyspark.sql import types as T
 from pricecast.functions.columns import by_series, ratio
 from pricecast.session import ship_package
 
+
 def _w():
     return by_series("date")
 
 
-
 def frame(n: int):
     """The current row and the n-1 rows before it."""
     return _w().rowsBetween(-(n - 1), 0)

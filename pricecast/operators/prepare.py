@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from pricecast.functions.columns import by_series
 from pricecast.operators.calendar import fill_calendar, fill_forward_backward
 
+
 def _w():
     return by_series("date")
 
+
 def _desc():
     return Window.partitionBy("series_id").orderBy(F.col("date").desc())
 
+
 def _whole():
     return Window.partitionBy("series_id")
 
 
-
 def ratio_split_column(train: float = 0.7, validation: float = 0.15):
     """Date order: floor(train*n) train rows, floor(validation*n) validation, the rest test.
 
