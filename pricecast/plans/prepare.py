@@ -14,9 +14,15 @@ def fill_calendar(spark: SparkSession, root: str) -> DataFrame:
     return calendar.fill_calendar(tables.price_store(spark, root).select("series_id", "date", "close"))
 
 
-def history_gate(spark: SparkSession, root: str, min_days: int = 325) -> DataFrame:
-    """Pass or reject each series by its calendar-filled history length."""
-    return calendar.history_gate(tables.price_store(spark, root), min_days)
+def history_gate(spark: SparkSession, root: str, min_days: int = 325, strict: bool = False) -> DataFrame:
+    """Pass or reject each series by its calendar-filled history length.
+
+    In ``strict`` mode any rejected series fails instead (``HistoryGateError``).
+    """
+    gate = calendar.history_gate(tables.price_store(spark, root), min_days)
+    if strict:
+        calendar.require_history(gate)
+    return gate
 
 
 def recent_history(spark: SparkSession, root: str, n: int = 30) -> DataFrame:

@@ -74,3 +74,24 @@ def test_promoted_versions_point_at_their_fitted_parameters(spark, sf001, scratc
     for path in {r["artifact_path"] for r in new}:
         fitted = {r["series_id"] for r in spark.read.parquet(path).select("series_id").collect()}
         assert {r["series_id"] for r in new if r["artifact_path"] == path} <= fitted
+
+
+def test_strict_run_fails_on_rejected_members_and_writes_no_predictions(spark, sf001, scratch):
+    out = os.path.join(scratch, "strict")
+    # Every member pair in these tables has an incomplete sample path, so strict mode must fail.
+    with pytest.raises(jobs.StageError) as err:
+        jobs.daily_forecast_job(spark, sf001, out=out, strict=True, run_id="strict-run")
+    assert err.value.stage == "predict"
+    assert not os.path.exists(os.path.join(out, "predictions"))
+    ledger = spark.read.parquet(os.path.join(out, "run_ledger")).collect()
+    assert [(r["run_id"], r["status"], r["predictions_generated"]) for r in ledger] == [("strict-run", "failed", 0)]
+    assert ledger[0]["error"].startswith("[predict]")
+
+
+def test_strict_history_gate(spark, sf001):
+    from pricecast.operators.calendar import HistoryGateError
+    from pricecast.plans import prepare
+
+    assert prepare.history_gate(spark, sf001, min_days=1, strict=True).where("NOT ok").count() == 0
+    with pytest.raises(HistoryGateError):
+        prepare.history_gate(spark, sf001, min_days=10 ** 6, strict=True)
