@@ -73,12 +73,49 @@ def _valid(batch: DataFrame) -> DataFrame:
         F.col("volume").cast("bigint").alias("volume"), "ingest_seq")
 
 
-def _committed(spark: SparkSession, target: str) -> dict[int, str]:
-    """Committed batch ids and the attempt that counts for each (one row per batch)."""
+COMMIT_SCHEMA = "committed_at TIMESTAMP"
+
+
+def _commit_markers(spark: SparkSession, path: str) -> DataFrame:
+    """Commit markers under ``path`` as rows (attempt and, above one batch, batch_id).
+
+    A marker whose write died has no committed file (Spark's writer keeps it
+    under ``_temporary``, which readers skip), so it reads as no row.
+    """
+    return spark.read.schema(COMMIT_SCHEMA).parquet(path)
+
+
+def _commit_of(spark: SparkSession, target: str, batch_id: int) -> str | None:
+    """The committed attempt of one batch (the smallest id if several), read by its own path."""
+    path = f"{target}/{COMMITS}/batch_id={batch_id}"
+    if not sinks.table_exists(spark, path):
+        return None
+    markers = _commit_markers(spark, path)
+    if "attempt" not in markers.columns:  # no committed marker file at all
+        return None
+    return markers.agg(F.min("attempt").alias("attempt")).first()["attempt"]
+
+
+def _latest_commit_before(spark: SparkSession, target: str, batch_id: int) -> tuple[int, str] | None:
+    """The newest committed batch before ``batch_id`` and its attempt.
+
+    Batches run in order, so it is normally the one just before: one marker
+    read. Otherwise one aggregate over the markers finds it.
+    """
+    if batch_id > 0:
+        attempt = _commit_of(spark, target, batch_id - 1)
+        if attempt is not None:
+            return batch_id - 1, attempt
     path = f"{target}/{COMMITS}"
     if not sinks.table_exists(spark, path):
-        return {}
-    return {r["batch_id"]: r["attempt"] for r in spark.read.parquet(path).select("batch_id", "attempt").collect()}
+        return None
+    markers = _commit_markers(spark, path)
+    if "batch_id" not in markers.columns:
+        return None
+    last = markers.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    return last, _commit_of(spark, target, last)
 
 
 def _part(target: str, kind: str, batch_id: int, attempt: str) -> str:
@@ -89,22 +126,20 @@ def make_batch_writer(spark: SparkSession, target: str, initial_state: DataFrame
     """The ``foreachBatch`` function applying one micro-batch idempotently."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        done = _committed(spark, target)
-        if batch_id in done:
+        if _commit_of(spark, target, batch_id) is not None:
             return
         # A letter first keeps partition discovery from reading the id as a number.
         attempt = f"a{uuid.uuid4().hex}"
-        prior = [b for b in done if b < batch_id]
-        if prior:
-            last = max(prior)
-            state = spark.read.parquet(_part(target, STATE, last, done[last]))
+        prior = _latest_commit_before(spark, target, batch_id)
+        if prior is not None:
+            state = spark.read.parquet(_part(target, STATE, *prior))
         else:
             state = initial_state
         valid = _valid(batch)
         stored_in_batch(valid, state).write.mode("errorifexists").parquet(_part(target, ROWS, batch_id, attempt))
         advance_state(state, valid).write.mode("errorifexists").parquet(_part(target, STATE, batch_id, attempt))
-        spark.createDataFrame([(batch_id, attempt)], "batch_id BIGINT, attempt STRING").write.mode(
-            "append").parquet(f"{target}/{COMMITS}")
+        spark.range(1).select(F.current_timestamp().alias("committed_at")).write.mode("errorifexists").parquet(
+            _part(target, COMMITS, batch_id, attempt))
 
     return write
 
@@ -132,11 +167,15 @@ def start_stream_ingest(spark: SparkSession, landed: str, stored_prices: DataFra
 def ingested_table(spark: SparkSession, stored_prices: DataFrame, target: str) -> DataFrame:
     """Stored prices (without ``updated_at``) plus every committed stream row."""
     base = stored_prices.select(*bars.CLEAN_COLUMNS)
-    committed = _committed(spark, target)
-    if not committed:
+    path = f"{target}/{COMMITS}"
+    if not sinks.table_exists(spark, path):
+        return base
+    markers = _commit_markers(spark, path)
+    if "attempt" not in markers.columns:
         return base
-    commits = spark.createDataFrame(sorted(committed.items()), "batch_id BIGINT, attempt STRING")
-    rows = spark.read.parquet(f"{target}/{ROWS}").join(F.broadcast(commits), ["batch_id", "attempt"], "left_semi")
+    # One counted attempt per batch; the markers stay a table, never a list on the driver.
+    commits = markers.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    rows = spark.read.parquet(f"{target}/{ROWS}").join(commits, ["batch_id", "attempt"], "left_semi")
     return base.unionByName(rows.select(*bars.CLEAN_COLUMNS))
 
 

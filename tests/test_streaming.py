@@ -77,3 +77,19 @@ def test_uncommitted_attempt_is_ignored_and_redone(spark, sf001, scratch):
     table = ingest.ingested_table(spark, stored, target)
     assert table.where("series_id = 'ZZZ'").count() == 0
     assert table.groupBy("series_id", "date").count().where("count > 1").count() == 0
+
+
+def test_died_commit_marker_reads_as_uncommitted(spark, sf001, scratch):
+    src = os.path.join(sf001, "bar_feed.parquet")
+    stored = tables.price_store(spark, sf001)
+    target = os.path.join(scratch, "target")
+    _land(src, f"{scratch}/landed", 1)
+    batch = spark.read.parquet(f"{scratch}/landed/bars_000.parquet")
+    # A marker write that died before committing leaves only its temporary folder.
+    os.makedirs(f"{target}/_commits/batch_id=0/attempt=adead/_temporary/0")
+    initial = high_water_mark(stored).withColumnRenamed("latest_date", "max_date")
+    writer = ingest.make_batch_writer(spark, target, initial)
+    writer(batch, 0)
+    writer(batch, 0)
+    con = duckdb_over(sf001)
+    compare(ingest.ingested_table(spark, stored, target), con, ingest.STREAM_INGEST_SQL, ["series_id", "date"])
