@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from pricecast.functions.columns import by_series, ratio
 from pricecast.operators.calendar import fill_calendar
+from pricecast.operators.metrics import error_aggregates
 from pricecast.operators.prepare import tail_split_column
 from pricecast.operators.report import gaussian
 from pricecast.session import ship_package
@@ -279,3 +280,15 @@ def holdout_context(prices: DataFrame, test: int = TEST_DAYS, n_in: int = INPUTS
         F.max("date").alias("origin_date"), F.count(F.lit(1)).alias("_n"),
         F.transform(F.array_sort(F.collect_list(F.struct("date", "close"))), lambda s: s["close"]).alias("inputs"))
     return ctx.where(F.col("_n") == n_in).drop("_n")
+
+
+def holdout_scores(prices: DataFrame, params: DataFrame, test: int = TEST_DAYS, n_in: int = INPUTS) -> DataFrame:
+    """Holdout n, MAE, RMSE and MAPE of each fitted model.
+
+    Each series' last ``test`` calendar days are forecast from the ``n_in``
+    days before them and paired with its stored closes by date.
+    """
+    path = apply_forecaster(holdout_context(prices, test, n_in), params)
+    pairs = path.join(prices.select("series_id", "date", F.col("close").alias("actual")), ["series_id", "date"])
+    return pairs.groupBy("series_id").agg(*error_aggregates("value", "actual"))
+

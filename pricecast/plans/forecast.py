@@ -49,6 +49,17 @@ def score_forecaster(spark: SparkSession, root: str, params_path: str | None = N
         "series_id", "model_version", "origin_date", "step", "date", "value")
 
 
+def model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Holdout errors of each series' fitted 90-to-30 forecaster.
+
+    The model is fitted on the training split; its forecast of the last 30
+    calendar days, made from the 90 before them, is compared by date with the
+    stored closes. These are the figures a promotion compares.
+    """
+    prices = tables.price_store(spark, root)
+    return forecast.holdout_scores(prices, forecast.fit_forecaster(prices))
+
+
 def forecast_errors(spark: SparkSession, root: str) -> DataFrame:
     """Errors of stored blends against actual closes by series and horizon."""
     return metrics.forecast_errors(tables.stored_predictions(spark, root), tables.price_store(spark, root))

@@ -35,3 +35,16 @@ def test_bootstrap_paths_compound_the_observed_returns(spark):
         assert r["value"] == pytest.approx(closes[-1] * 1.01 ** r["step"], rel=1e-9)
     again = forecast.bootstrap_sampled_forecast(prices(spark, closes).repartition(3), horizon=5, samples=3)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, paths))
+
+
+def test_holdout_scores_match_the_paired_errors(spark):
+    closes = [100.0 + 0.05 * t + 8.0 * math.sin(2 * math.pi * t / 30.0) for t in range(720)]
+    df = prices(spark, closes)
+    params = forecast.fit_forecaster(df)
+    pairs = forecast.apply_forecaster(forecast.holdout_context(df), params).join(
+        df.select("series_id", "date", F.col("close").alias("actual")), ["series_id", "date"]).collect()
+    errors = [r["value"] - r["actual"] for r in pairs]
+    got = forecast.holdout_scores(df, params).collect()[0]
+    assert got["n"] == 30
+    assert got["mae"] == pytest.approx(sum(abs(e) for e in errors) / 30, rel=1e-9)
+    assert got["rmse"] == pytest.approx(math.sqrt(sum(e * e for e in errors) / 30), rel=1e-9)
