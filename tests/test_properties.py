@@ -204,3 +204,55 @@ def test_fill_calendar_carries_the_latest_close(spark, observed):
         src = max(x for x in observed if x <= d)
         want[D0 + dt.timedelta(days=d)] = (observed[src], d in observed)
     assert got == want
+
+
+FEED_SCHEMA = ("series_id STRING, price_date STRING, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, "
+               "adj_close DOUBLE, volume DOUBLE, source STRING, ingest_seq BIGINT, landed_at TIMESTAMP")
+date_texts = st.sampled_from(["2024-01-02", "2024-01-02 00:00:00", " 2024-01-03", "2024-01-04T00:00:00+05:30",
+                              "n/a", "", "2024-02-30"])
+feed_rows = st.lists(st.tuples(series_ids, st.sampled_from(["s", "t"]), date_texts,
+                               st.one_of(st.none(), st.just(float("nan")), st.sampled_from([1.0, 2.0])),
+                               st.integers(min_value=0, max_value=20), st.integers(1, 3)), max_size=20)
+
+
+@SETTINGS
+@given(drawn=feed_rows)
+def test_feed_quality_against_brute_force(spark, drawn):
+    from pricecast.sources import bars as src
+
+    rows = []
+    for seq, (sid, source, text, close, late, copies) in enumerate(drawn):
+        landed = dt.datetime(2024, 1, 2, 12) + dt.timedelta(days=late)
+        rows += [(sid, text, 1.0, 1.0, 1.0, close, None, 1.0, source, seq, landed)] * copies
+    got = {(r["series_id"], r["source"]): tuple(r)[2:] for r in
+           src.feed_quality(spark.createDataFrame(rows, FEED_SCHEMA)).collect()}
+
+    def parse(text):
+        head = text.strip()[:10]
+        try:
+            return dt.date.fromisoformat(head) if len(head) == 10 and head[4] == "-" and head[7] == "-" else None
+        except ValueError:
+            return None
+
+    def finite(v):
+        return v is not None and v == v  # NaN is the only value not equal to itself
+
+    want = {}
+    for key in {(r[0], r[8]) for r in rows}:
+        mine = [r for r in rows if (r[0], r[8]) == key]
+        deliveries = {r[9]: r for r in mine}
+        dated = {s: parse(r[1]) for s, r in deliveries.items()}
+        bars_ = {}
+        for s, d in dated.items():
+            if d is not None:
+                bars_.setdefault(d, []).append(deliveries[s])
+        want[key] = (
+            len(mine), len(mine) - len(deliveries), len(deliveries),
+            sum(1 for d in dated.values() if d is None), len(bars_),
+            sum(len(v) - 1 for v in bars_.values()),
+            sum(1 for v in bars_.values() if len({r[5] for r in v if finite(r[5])}) > 1),
+            sum(1 for v in bars_.values() for r in v if not finite(r[5])),
+            sum(1 for d, v in bars_.items() for r in v if (r[10].date() - d).days > 7),
+            min(bars_) if bars_ else None, max(bars_) if bars_ else None,
+        )
+    assert got == want
