@@ -50,3 +50,34 @@ def test_hot_key_collapses_before_shuffle(spark, sf001):
     # Repeated deliveries are reduced map-side (partial aggregate) before the exchange.
     plan = _plan(bars.valid_bars(spark, sf001))
     assert "partial_max_by" in plan
+
+
+def test_clean_bars_dedupe_is_a_hash_aggregate(spark, sf001):
+    plan = _plan(bars.valid_bars(spark, sf001))
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_no_cartesian_or_nested_loop_joins(spark, sf001):
+    for query in READ_ONLY:
+        plan = _plan(query(spark, sf001))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, query.__name__
+
+
+def test_daily_cut_runs_before_the_dedupe(spark, sf001):
+    import datetime as dt
+
+    from pricecast.plans.store import new_clean_bars
+    from pricecast.sources import tables
+
+    stored = tables.price_store(spark, sf001)
+    plan = new_clean_bars(tables.bar_feed(spark, sf001), stored, dt.date(2026, 12, 31))._jdf.queryExecution() \
+        .optimizedPlan().toString()
+    lines = plan.splitlines()
+    first_aggregate = next(i for i, line in enumerate(lines) if "Aggregate [series_id" in line and "max_by" in line)
+    join = next(i for i, line in enumerate(lines) if "Join" in line)
+    assert join > first_aggregate  # printed below the aggregate, so it runs first
+
+
+def test_latest_origin_is_not_a_whole_series_window(spark, sf001):
+    plan = _plan(reports.forecast_stats(spark, sf001))
+    assert not re.search(r"Window \[max\(origin_date", plan)
