@@ -256,3 +256,34 @@ def test_feed_quality_against_brute_force(spark, drawn):
             min(bars_) if bars_ else None, max(bars_) if bars_ else None,
         )
     assert got == want
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(base=st.lists(st.floats(min_value=50, max_value=150), min_size=1, max_size=30),
+       days=st.lists(st.integers(min_value=1, max_value=120), min_size=1, max_size=4),
+       history=st.sampled_from([0, 10, 60]))
+def test_extended_forecast_keeps_the_stored_path_and_its_length(spark, base, days, history):
+    from frames import PREDICTION_SCHEMA, prices
+    from pricecast.operators import report
+
+    origin = dt.date(2024, 6, 1)
+    stored = spark.createDataFrame(
+        [(k, "S", origin + dt.timedelta(days=k), "30d", origin, None, None, v, "v", None)
+         for k, v in enumerate(base, start=1)], PREDICTION_SCHEMA)
+    req = spark.createDataFrame([(i, "S", "custom", 0, 0, d) for i, d in enumerate(days)],
+                                "request_id BIGINT, series_id STRING, preset STRING, years INT, months INT, days INT")
+    hist = prices(spark, [100.0 + (k % 7) for k in range(history)], series="S", start=dt.date(2024, 1, 1))
+    out = report.extend_forecast(req, stored, hist)
+    rows = out.collect()
+    again = report.extend_forecast(req.repartition(3), stored.repartition(2), hist.repartition(4)).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+    for i, d in enumerate(days):
+        mine = sorted((r for r in rows if r["request_id"] == i), key=lambda r: r["step"])
+        assert [r["step"] for r in mine] == list(range(1, d + 1))
+        assert [r["date"] for r in mine] == [origin + dt.timedelta(days=k) for k in range(1, d + 1)]
+        for r in mine:
+            assert r["is_extended"] == (r["step"] > len(base))
+            if r["step"] <= len(base):
+                assert r["value"] == base[r["step"] - 1]
+            else:
+                assert r["value"] > 0
