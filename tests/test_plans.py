@@ -20,7 +20,7 @@ READ_ONLY = [
     members.blend_forecasts, members.prediction_rows, members.pad_forecast, forecast.drift_forecast,
     forecast.sampled_forecast, forecast.holdout_metrics, registry.latest_runs, registry.promotion_decision,
     registry.redact_errors, reports.fx_with_fallback, reports.convert_price, reports.extend_forecast,
-    reports.price_timeline, reports.freshness_report,
+    reports.price_timeline, reports.freshness_report, bars.feed_quality, reports.fallback_moments,
 ]
 
 
