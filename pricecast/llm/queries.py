@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from pricecast.llm.exact import exact_copies
 from pricecast.llm.lines import drop_common_lines
+from pricecast.llm.near_copies import near_copies
 from pricecast.llm.packing import pack_documents
+from pricecast.llm.pages import extract_pages
 from pricecast.llm.passages import remove_repeated_passages
 from pricecast.llm.pieces import decode_pieces, encode_pieces
 from pricecast.sources.tables import read_table
@@ -49,3 +51,13 @@ def piece_ids(spark: SparkSession, root: str) -> DataFrame:
     joined = F.array_join(F.col("ids").cast("array<string>"), ",")
     return decode_pieces(encoded).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), sha256(joined).alias("ids_sha256"),
                                          sha256(F.col("text")).alias("decoded_sha256"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page and its length in characters."""
+    return extract_pages(read_table(spark, root, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, which document stays for its group of near copies."""
+    return near_copies(read_table(spark, root, "documents"))
