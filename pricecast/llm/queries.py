@@ -12,6 +12,7 @@ from pricecast.llm.packing import pack_documents
 from pricecast.llm.pages import extract_pages
 from pricecast.llm.passages import remove_repeated_passages
 from pricecast.llm.pieces import decode_pieces, encode_pieces
+from pricecast.llm.vectors import near_vectors
 from pricecast.sources.tables import read_table
 
 SPACE_RUN = r"[\x20\x09-\x0D]+"
@@ -61,3 +62,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Per document, which document stays for its group of near copies."""
     return near_copies(read_table(spark, root, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Per vector, how many others are nearly the same, and the first vector of its group."""
+    return near_vectors(read_table(spark, root, "embeddings"))
