@@ -12,6 +12,7 @@ from pricecast.llm.packing import pack_documents
 from pricecast.llm.pages import extract_pages
 from pricecast.llm.passages import remove_repeated_passages
 from pricecast.llm.pieces import decode_pieces, encode_pieces
+from pricecast.llm.quality import draw_like_target
 from pricecast.llm.vectors import near_vectors
 from pricecast.sources.tables import read_table
 
@@ -67,3 +68,9 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Per vector, how many others are nearly the same, and the first vector of its group."""
     return near_vectors(read_table(spark, root, "embeddings"))
+
+
+def quality_draw(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how much it resembles documents that are labelled good, and whether it stays."""
+    good = read_table(spark, root, "labels").where("quality = 1").select("doc_id")
+    return draw_like_target(read_table(spark, root, "documents"), good).select("doc_id", "log_weight", "kept")
