@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.llm.exact import exact_copies
+from pricecast.llm.licenses import license_notices
 from pricecast.llm.lines import drop_common_lines
 from pricecast.llm.near_copies import near_copies
 from pricecast.llm.packing import pack_documents
@@ -74,3 +75,8 @@ def quality_draw(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how much it resembles documents that are labelled good, and whether it stays."""
     good = read_table(spark, root, "labels").where("quality = 1").select("doc_id")
     return draw_like_target(read_table(spark, root, "documents"), good).select("doc_id", "log_weight", "kept")
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice in the documents, with its place and how much of it is there."""
+    return license_notices(read_table(spark, root, "documents"))

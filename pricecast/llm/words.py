@@ -90,14 +90,18 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def hashed_words(texts: pa.Array) -> Words:
-    """All words of these texts; ``starts`` and ``offsets`` are positions in ``data``, the texts' own bytes."""
+def hashed_words(texts: pa.Array, fold: np.ndarray | None = None) -> Words:
+    """All words of these texts; ``starts`` and ``offsets`` are positions in ``data``, the texts' own bytes.
+
+    ``fold`` gives a byte to take for each byte first, such as a space for punctuation.
+    """
     offsets = text_offsets(texts).astype(np.int64)
     buffer = texts.buffers()[2] if len(texts) else None
     if buffer is None or offsets[0] == offsets[-1]:
         none = np.zeros(0, np.uint64)
         return Words(none, np.zeros(len(texts), np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint8), offsets - offsets[0])
     data = np.frombuffer(buffer, np.uint8)[offsets[0]:offsets[-1]]
+    data = data if fold is None else fold[data]
     offsets = offsets - offsets[0]
     starts, ends, counts = word_spans(data, offsets)
     powers = _powers_up_to(len(data) + 1)
