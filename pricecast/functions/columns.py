@@ -42,7 +42,7 @@ def trading_date(text: Column | str) -> Column:
     White space is trimmed and only the first ten characters are read, so a
     midnight time or a zone offset after them never shifts the day.
     """
-    return parse_iso_date(F.substring(F.trim(_col(text)), 1, 10))
+    return parse_iso_date(F.substring(F.btrim(_col(text), F.lit(" \t\n\x0b\f\r")), 1, 10))
 
 
 def ratio(num: Column | str, den: Column | str) -> Column:

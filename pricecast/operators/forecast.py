@@ -61,34 +61,43 @@ def forecast_dates(prices: DataFrame, horizon: int = 30) -> DataFrame:
 # Sampled forecasts from a pretrained model (no fitting).
 
 
+def last_closes(prices: DataFrame, context: int | None) -> DataFrame:
+    """Each series' closes, or only the last ``context`` of them."""
+    closes = prices.select("series_id", "date", "close")
+    if context is None:
+        return closes
+    return closes.withColumn("_rn", F.row_number().over(_desc())).where(F.col("_rn") <= context).drop("_rn")
+
+
 def bootstrap_sampled_forecast(prices: DataFrame, horizon: int = 30, samples: int = 20,
-                               context: int = 512, seed: int = 42) -> DataFrame:
-    """Sample paths by resampling each series' recent log returns (a seeded bootstrap).
+                               context: int | None = None, seed: int = 42) -> DataFrame:
+    """Sample paths by resampling each series' log returns (a seeded bootstrap).
 
     For sample s and step k a past return is drawn by hashing (seed, series, s, k),
     and the path compounds the draws from the last close. It needs no trained
     weights, is deterministic under retries, and is an equi-join plus a running
-    sum, all in the JVM. It stands in for a pretrained neural sampler.
+    sum, all in the JVM. It stands in for a pretrained neural sampler. The whole
+    history is used unless ``context`` gives a number of last closes. A series
+    without a usable return keeps its last close on every path.
     """
-    recent = prices.select("series_id", "date", "close", F.row_number().over(_desc()).alias("_rn")).where(
-        F.col("_rn") <= context)
+    recent = last_closes(prices, context)
     w = by_series("date")
     lr = F.log(ratio(F.col("close"), F.lag("close").over(w)))
     rets = recent.select("series_id", lr.alias("r")).where(F.col("r").isNotNull() & ~F.isnan("r"))
     rets = rets.select("series_id", "r", F.row_number().over(Window.partitionBy("series_id").orderBy("r")).alias("idx"))
     info = recent.groupBy("series_id").agg(F.max("date").alias("origin_date"), F.max_by("close", "date").alias("_last"))
     counts = rets.groupBy("series_id").agg(F.count(F.lit(1)).alias("_m"))
-    grid = info.join(counts, "series_id").select(
+    grid = info.join(counts, "series_id", "left").select(
         "series_id", "origin_date", "_last", "_m",
         F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("sample_id"),
     ).select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("series_id"), F.col("sample_id"), F.col("step")), F.col("_m")) + 1
-    drawn = grid.withColumn("idx", draw.cast("int")).join(rets, ["series_id", "idx"])
+    drawn = grid.withColumn("idx", draw.cast("int")).join(rets, ["series_id", "idx"], "left")
     pw = Window.partitionBy("series_id", "sample_id").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
     return drawn.select(
         "series_id", F.lit("pretrained").alias("model"), "origin_date",
         F.col("sample_id").cast("int").alias("sample_id"), F.col("step").cast("int").alias("step"),
-        (F.col("_last") * F.exp(F.sum("r").over(pw))).alias("value"),
+        (F.col("_last") * F.exp(F.sum(F.coalesce("r", F.lit(0.0))).over(pw))).alias("value"),
     )
 
 
@@ -103,15 +112,14 @@ SAMPLE_SCHEMA = T.StructType([
 
 
 def sampled_forecast_with(prices: DataFrame, predictor: Callable[[np.ndarray, int, int], np.ndarray],
-                          horizon: int = 30, samples: int = 20, context: int = 512) -> DataFrame:
+                          horizon: int = 30, samples: int = 20, context: int | None = None) -> DataFrame:
     """Sample paths from a user-supplied pretrained predictor, one series per group.
 
     ``predictor(closes, horizon, samples)`` returns a ``samples x horizon``
-    array. The context (the last ``context`` closes) is cut in Spark before the
-    grouped call, so each Python worker receives a bounded batch.
+    array. It gets the series' whole history of one close a day, or its last
+    ``context`` closes if the predictor reads no more.
     """
-    recent = prices.select("series_id", "date", "close", F.row_number().over(_desc()).alias("_rn")).where(
-        F.col("_rn") <= context).select("series_id", "date", "close")
+    recent = last_closes(prices, context)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date")

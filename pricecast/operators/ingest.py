@@ -72,19 +72,31 @@ def upsert_keep_existing(stored: DataFrame, incoming: DataFrame,
     )
 
 
+DATE_BUCKETS = 32
+
+
+def join_by_series(rows: DataFrame, per_series: DataFrame, how: str = "inner") -> DataFrame:
+    """Join dated rows to a table of one row per series, spreading each series over its dates.
+
+    The small side is repeated for each date bucket, so where it is too large to
+    broadcast, a series with a great many deliveries is not shuffled to one task.
+    """
+    bucket = F.pmod(F.datediff("date", F.lit(HISTORY_START)), F.lit(DATE_BUCKETS))
+    repeated = per_series.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(DATE_BUCKETS - 1))))
+    return rows.withColumn("_bucket", bucket).join(repeated, ["series_id", "_bucket"], how).drop("_bucket")
+
+
 def after_high_water_mark(rows: DataFrame, stored: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
                           first_load_years: int = 5) -> DataFrame:
     """Rows dated after their series' stored high-water mark and not after ``as_of``.
 
     A series with no stored rows keeps the trailing ``first_load_years``. The
     test reads only (series_id, date), so it can run on raw deliveries before
-    they are deduplicated. The high-water mark has one row per stored series;
-    AQE broadcasts it when it is small and splits a hot series' partition
-    when it is not.
+    they are deduplicated.
     """
     hwm = high_water_mark(stored).withColumnRenamed("latest_date", "_hwm")
     first_start = trailing_start(as_of, first_load_years)
-    cand = rows.where(F.col("date") <= F.lit(as_of)).join(hwm, "series_id", "left")
+    cand = join_by_series(rows.where(F.col("date") <= F.lit(as_of)), hwm, "left")
     keep = F.when(F.col("_hwm").isNull(), F.col("date") >= first_start).otherwise(F.col("date") > F.col("_hwm"))
     return cand.where(keep).drop("_hwm")
 
@@ -184,11 +196,8 @@ def backfill(series: DataFrame, clean: DataFrame, stored: DataFrame, chunk_month
 def _from_resume_start(rows: DataFrame, series: DataFrame, stored: DataFrame, as_of: dt.date,
                        default_start: dt.date) -> DataFrame:
     start = _resume_start(series, stored, default_start)
-    return (
-        rows.where(F.col("date") <= F.lit(as_of))
-        .join(start, "series_id")
-        .where(F.col("date") >= F.col("_start"))
-    )
+    dated = join_by_series(rows.where(F.col("date") <= F.lit(as_of)), start)
+    return dated.where(F.col("date") >= F.col("_start"))
 
 
 def from_resume_start(rows: DataFrame, series: DataFrame, stored: DataFrame, as_of: dt.date = DEFAULT_AS_OF,

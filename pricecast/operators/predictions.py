@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.functions.columns import round_half_up
+from pricecast.sources.bars import dedupe_keep_last
 
 PREDICTION_KEY = ["series_id", "date", "horizon"]
 PREDICTION_COLUMNS = [
@@ -24,10 +25,12 @@ def upsert_predictions(stored: DataFrame, new_rows: DataFrame, written_at=None)
 
     Keys only stored keep their row; every new row replaces the stored one
     wholesale, NULLs included. New rows get an id hashed from their key and
-    origin, and ``written_at`` (default: the current timestamp).
+    origin, and ``written_at`` (default: the current timestamp). Where new rows
+    of several origins share a key, the newest origin wins.
     """
     ts = F.current_timestamp() if written_at is None else F.lit(written_at).cast("timestamp")
-    incoming = new_rows.select(
+    newest = dedupe_keep_last(new_rows.select(*PREDICTION_COLUMNS), tuple(PREDICTION_KEY), "origin_date")
+    incoming = newest.select(
         *PREDICTION_COLUMNS,
         prediction_id("series_id", "date", "horizon", "origin_date").alias("prediction_id"),
         ts.alias("written_at"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricecast.functions.columns import by_series, ratio, round_half_up
+from pricecast.functions.columns import ratio, round_half_up
 from pricecast.operators.asof import asof_latest
 from pricecast.operators.calendar import recent_history
 from pricecast.operators.explore import return_moments
@@ -153,10 +153,10 @@ def gaussian(seed: int, *cols: Column) -> Column:
 
 
 def forecast_base(stored: DataFrame, horizon_label: str = "30d") -> DataFrame:
-    """Each series' latest non-NULL stored forecast of a horizon, numbered by date from 1."""
+    """Each series' latest stored forecast of a horizon without NULLs; ``step`` counts days after its origin."""
     base = latest_rows(stored, horizon_label).where(F.col("ensemble_pred").isNotNull())
     return base.select("series_id", "origin_date", "date", F.col("ensemble_pred").alias("value"),
-                       F.row_number().over(by_series("date")).alias("step"))
+                       F.datediff("date", "origin_date").alias("step"))
 
 
 def fallback_moments(base: DataFrame, last_k: int = 14) -> DataFrame:
@@ -177,29 +177,32 @@ def fallback_moments(base: DataFrame, last_k: int = 14) -> DataFrame:
                       F.coalesce("sigma", F.lit(0.0)).alias("sigma"))
 
 
-def extend_forecast(requests: DataFrame, stored: DataFrame, prices: DataFrame,
-                    seed: int = 42, horizon_label: str = "30d") -> DataFrame:
+def extend_forecast(requests: DataFrame, stored: DataFrame, prices: DataFrame, seed: int = 42) -> DataFrame:
     """Each request's stored forecast cut or extended to its length in days.
 
-    The base is the series' latest non-NULL 30-day forecast in step order. No
-    base: the last close repeated. Base long enough: cut. Otherwise every new
-    step multiplies the last value by exp(mu - sigma^2/2 + sigma*z), with mu and
-    sigma from the series' log returns when it has more than 30 prices, else from
-    the base's own last differences; z is a seeded normal shock per request and
-    step. Steps count calendar days after the base's origin.
+    The base is the series' latest stored forecast of the request's own horizon:
+    the ``1d`` and ``7d`` rows for those presets, the ``30d`` rows for all longer
+    ones. Stored values keep their dates; a date without a value repeats the value
+    before it, or the first one. No base: the last close repeated. Past the base's last date
+    every step multiplies the last value by exp(mu - sigma^2/2 + sigma*z), with mu
+    and sigma from the series' log returns when it has more than 30 prices, else
+    from the base's own last differences; z is a seeded normal shock per request
+    and step. Steps count calendar days after the base's origin.
     """
-    resolved = resolve_horizon(requests)
-    req = requests.select("request_id", "series_id").join(resolved, "request_id")
-    base = forecast_base(stored, horizon_label)
-    base_info = base.groupBy("series_id").agg(
+    label = F.when(F.col("horizon").isin("1d", "7d"), F.col("horizon")).otherwise(F.lit(CUSTOM_LABEL))
+    req = requests.select("request_id", "series_id").join(resolve_horizon(requests), "request_id").withColumn("horizon", label)
+    bases = [forecast_base(stored, h).withColumn("horizon", F.lit(h)) for h in ("1d", "7d", CUSTOM_LABEL)]
+    base = bases[0].unionByName(bases[1]).unionByName(bases[2])
+    key = ["series_id", "horizon"]
+    base_info = base.groupBy(*key).agg(
         F.max("step").alias("_len"), F.max_by("value", "step").alias("_last_value"),
-        F.max_by("date", "step").alias("_last_date"), F.first("origin_date").alias("_origin"))
+        F.min_by("value", "step").alias("_first_value"), F.first("origin_date").alias("_origin"))
     last_close = prices.groupBy("series_id").agg(
         F.max_by("close", "date").alias("_close"), F.max("date").alias("_close_date"))
     moments = return_moments(prices).select("series_id", F.col("mu").alias("_mu_r"), F.col("sigma").alias("_sg_r"))
-    fallback = fallback_moments(base).select("series_id", F.col("mu").alias("_mu_f"), F.col("sigma").alias("_sg_f"))
+    fallback = fallback_moments(bases[2]).select("series_id", F.col("mu").alias("_mu_f"), F.col("sigma").alias("_sg_f"))
     plan = (
-        req.join(base_info, "series_id", "left")
+        req.join(base_info, key, "left")
         .join(last_close, "series_id", "left")
         .join(moments, "series_id", "left")
         .join(fallback, "series_id", "left")
@@ -209,19 +212,19 @@ def extend_forecast(requests: DataFrame, stored: DataFrame, prices: DataFrame,
     mu = F.coalesce("_mu_r", "_mu_f", F.lit(0.0))
     sigma = F.coalesce("_sg_r", "_sg_f", F.lit(0.0))
     steps = plan.where(F.col("days").isNotNull() & (has_base | F.col("_close").isNotNull())).select(
-        "request_id", "series_id", "days", origin.alias("origin_date"), "_len", "_last_value", "_close",
+        "request_id", *key, "days", origin.alias("origin_date"), "_len", "_first_value", "_last_value", "_close",
         mu.alias("_mu"), sigma.alias("_sigma"),
         F.explode(F.sequence(F.lit(1), F.col("days"))).alias("step"))
-    with_base = steps.join(base.select("series_id", "step", F.col("value").alias("_b")),
-                           ["series_id", "step"], "left")
+    with_base = steps.join(base.select(*key, "step", F.col("value").alias("_b")), [*key, "step"], "left")
     extended = has_base & (F.col("step") > F.col("_len"))
     z = gaussian(seed, F.col("request_id"), F.col("step"))
     incr = F.when(extended, F.col("_mu") - F.col("_sigma") * F.col("_sigma") / 2.0 + F.col("_sigma") * z)
     w = Window.partitionBy("request_id").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
     cum = F.sum(F.coalesce(incr, F.lit(0.0))).over(w)
+    stored_value = F.coalesce(F.last("_b", ignorenulls=True).over(w), F.col("_first_value"))
     value = (
         F.when(~has_base, F.col("_close"))
-        .when(~extended, F.col("_b"))
+        .when(~extended, stored_value)
         .otherwise(F.col("_last_value") * F.exp(cum))
     )
     return with_base.select(

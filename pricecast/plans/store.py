@@ -34,10 +34,12 @@ def incremental_ingest(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
                        out: str | None = None) -> DataFrame:
     """Daily ingest: each series' new clean bars after its high-water mark, stored.
 
-    Writes the new price table and returns it; ``incremental_ingest_report``
-    gives the rows written per series.
+    Writes the new price table and returns it. The rows written per series are
+    stored beside it, under the same path with ``-report`` at its end.
     """
-    table, _ = _ingest(spark, root, as_of, out)
+    out = out or new_output_path(spark, "prices")
+    table, report = _ingest(spark, root, as_of, out)
+    sinks.write_table(report, f"{out}-report")
     return table
 
 
@@ -109,9 +111,16 @@ def backfill(spark: SparkSession, root: str, chunk_months: int = 6, as_of: dt.da
 
 
 def append_rows(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Append normalized bar deliveries to a history table, creating it when absent."""
+    """Append normalized bar deliveries to a history table, creating it when absent.
+
+    The number of rows appended (``rows_appended``) is added to a table beside it,
+    under the same path with ``-report`` at its end.
+    """
     rows = bars.normalize_bars(tables.bar_feed(spark, root))
-    written, _ = sinks.append_rows(spark, rows, target or new_output_path(spark, "bar_history"))
+    target = target or new_output_path(spark, "bar_history")
+    written, count = sinks.append_rows(spark, rows, target)
+    spark.range(1).select(F.lit(count).cast("bigint").alias("rows_appended"), F.current_timestamp().alias("appended_at")
+                          ).write.mode("append").parquet(f"{target}-report")
     return written
 
 

@@ -108,7 +108,7 @@ def latest_deliveries(feed: DataFrame, columns: tuple[str, ...] | None = None,
 def valid_bars(feed: DataFrame, keys_filter: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Clean OHLCV: last delivery per date, rows without close dropped, whole volume.
 
-    Volume is truncated toward zero (12.9 gives 12). ``keys_filter`` is as in
+    Volume is truncated toward zero (12.9 gives 12); one too large for a BIGINT is NULL. ``keys_filter`` is as in
     ``latest_deliveries``.
     """
     return (
@@ -116,7 +116,7 @@ def valid_bars(feed: DataFrame, keys_filter: Callable[[DataFrame], DataFrame] |
         .where(F.col("close").isNotNull())
         .select(
             "series_id", "date", "open", "high", "low", "close",
-            F.col("volume").cast("bigint").alias("volume"),
+            F.col("volume").try_cast("bigint").alias("volume"),
         )
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pricecast.functions.columns import finite_or_null, parse_iso_date
 
 OBSERVATIONS_SCHEMA = "struct<observations: array<struct<date: string, value: string>>>"
-FX_SCHEMA = "struct<base: string, date: string, rates: map<string, double>>"
+FX_SCHEMA = "struct<base: string, date: string, rates: map<string, string>>"
 OBSERVATIONS_START = dt.date(2000, 1, 1)
 
 
@@ -48,13 +48,17 @@ def read_observations(payloads: DataFrame, since: dt.date = OBSERVATIONS_START)
 
 
 def read_fx_rates(payloads: DataFrame) -> DataFrame:
-    """One row per (fetch, currency) with a numeric rate from successful payloads."""
+    """One row per (fetch, currency) with a numeric rate from successful payloads.
+
+    Rates are read as text and cast one by one, so a bad one costs only its own row.
+    """
     parsed = payloads.where(F.col("http_status") == 200).select(
         "fetch_id", "fetched_at", F.from_json("body", FX_SCHEMA).alias("j"))
     return (
         parsed.where(F.col("j.rates").isNotNull())
         .select("fetch_id", "fetched_at", F.col("j.base").alias("base"),
-                F.explode("j.rates").alias("currency", "rate"))
-        .where(F.col("rate").isNotNull() & ~F.isnan("rate"))
+                F.explode("j.rates").alias("currency", "_text"))
+        .withColumn("rate", finite_or_null(F.col("_text").try_cast("double")))
+        .where(F.col("rate").isNotNull())
         .select("fetch_id", "currency", "fetched_at", "base", "rate")
     )

@@ -70,7 +70,7 @@ def _valid(batch: DataFrame) -> DataFrame:
     norm = bars.normalize_bars(batch)
     return norm.where(F.col("close").isNotNull()).select(
         "series_id", "date", "open", "high", "low", "close",
-        F.col("volume").cast("bigint").alias("volume"), "ingest_seq")
+        F.col("volume").try_cast("bigint").alias("volume"), "ingest_seq")
 
 
 COMMIT_SCHEMA = "committed_at TIMESTAMP"
@@ -147,14 +147,19 @@ def make_batch_writer(spark: SparkSession, target: str, initial_state: DataFrame
 def start_stream_ingest(spark: SparkSession, landed: str, stored_prices: DataFrame, target: str,
                         checkpoint: str, file_glob: str | None = None,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the ingest stream over landed bar files; runs until the files are consumed."""
-    schema = spark.read.parquet(landed if file_glob is None else f"{landed}/{file_glob}").schema
-    reader = spark.readStream.schema(schema)
+    """Start the ingest stream over landed bar files; runs until the files are consumed.
+
+    ``landed`` is a folder of Parquet files or one such file. Spark takes a plain
+    path for a folder, but a pattern for either, so the stream reads a pattern
+    that only this path matches. ``file_glob`` picks files by name.
+    """
+    landed = landed.rstrip("/")
+    reader = spark.readStream.schema(spark.read.parquet(landed).schema)
     if file_glob is not None:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landed)
+    stream = reader.parquet(f"{landed[:-1]}[{landed[-1]}]")
     initial = high_water_mark(stored_prices).select("series_id", F.col("latest_date").alias("max_date"))
     return (
         stream.writeStream.foreachBatch(make_batch_writer(spark, target, initial))
@@ -185,8 +190,7 @@ def stream_ingest(spark: SparkSession, root: str, target: str | None = None,
     target = target or new_output_path(spark, "stream_prices")
     checkpoint = checkpoint or new_output_path(spark, "stream_checkpoint")
     stored = tables.price_store(spark, root)
-    query = start_stream_ingest(spark, root.rstrip("/"), stored, target, checkpoint,
-                                file_glob="bar_feed.parquet")
+    query = start_stream_ingest(spark, tables.table_path(root, "bar_feed"), stored, target, checkpoint)
     query.awaitTermination()
     return ingested_table(spark, stored, target)
 
