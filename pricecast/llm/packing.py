@@ -8,7 +8,9 @@ a source owed follows from their token counts alone, so all chunks are packed at
 
 from __future__ import annotations
 
+import json
 import os
+import string
 import unicodedata
 from collections.abc import Iterator
 
@@ -27,6 +29,7 @@ LENGTH = 2048
 END_ID = 1
 MEMO_WORDS = 400_000
 WORD_END = "</w>"
+PUNCTUATION = string.punctuation
 BLOCK = 4096
 PIECES = "source string, key long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -36,52 +39,69 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def for_letters(tokenizer: str) -> str:
+    """The same tokenizer for words of normalised lower-case letters, which need no patterns to tell them apart."""
+    parts = json.loads(tokenizer)
+    rest = [p for p in parts["pre_tokenizer"]["pretokenizers"] if p["type"] != "Split"]
+    parts |= {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, *rest]}}
+    return json.dumps(parts)
+
+
 class WordIds(dict):
     """The ids of words between spaces, as bytes of 16-bit integers, for tokenizers that drop white space and mark word ends.
 
-    Most new words are letters with a full stop or comma behind them. Their letters are encoded many at a time, in lower case.
+    Most new words are letters with punctuation behind them. Their letters are encoded many at a time, in lower case.
     """
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.letters_only = Tokenizer.from_str(for_letters(tokenizer))
         size = self.tokenizer.get_vocab_size()
         if size > 1 << 16:
             raise ValueError("the vocabulary must have at most 65536 tokens")
         self.ends = np.array([(self.tokenizer.id_to_token(i) or "").endswith(WORD_END) for i in range(size)])
         self.letters: dict[str, bytes] = {}
 
-    def encode_plain(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
+    def ids_of(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2")
 
-    def learn(self, words: set[str]) -> None:
-        """Look up all words that are new."""
-        if len(self) + len(words) > MEMO_WORDS:
-            self.clear()
-            self.letters.clear()
-        stems = {}
+    def ids_of_letters(self, words: list[str]) -> np.ndarray:
+        return np.array(self.letters_only.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u2")
+
+    def learn(self, words: set[str], simple: bool) -> None:
+        """Look up words that are new; ``simple`` if lower case changes their letters one by one and nothing else does."""
+        stems, letters = [], self.letters
         for word in words:
-            stem = word.rstrip(".,")
+            stem = word.rstrip(PUNCTUATION)
             lower = stem.lower()
-            if lower.isalpha() and stem.isalpha() and "Σ" not in stem and (stem.isascii() or unicodedata.is_normalized("NFC", stem)):
-                stems[word] = lower, word[len(stem):]
+            if simple and lower.isalpha():
+                stems.append((word, lower, word[len(stem):]))
             else:
-                self[word] = self.encode_plain(word)
-        new = [x for x in {lower for lower, _ in stems.values()} if x not in self.letters]
+                self[word] = self.ids_of(word).tobytes()
+        new = list({lower for _, lower, _ in stems}.difference(letters))
         for k in range(0, len(new), 1000):
-            part = new[k:k + 1000]
-            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u2")
-            ends = (np.flatnonzero(self.ends[ids]) + 1).tolist()
-            for word, start, end in zip(part, [0, *ends], ends, strict=False):
-                self.letters[word] = ids[start:end].tobytes()
-        for word, (lower, tail) in stems.items():
-            self[word] = self.letters[lower] + (self[tail] if tail in self else self.setdefault(tail, self.encode_plain(tail)))
+            ids = self.ids_of_letters(new[k:k + 1000])
+            ends = (2 * np.flatnonzero(self.ends[ids]) + 2).tolist()
+            data = ids.tobytes()
+            letters.update(zip(new[k:k + 1000], [data[a:b] for a, b in zip([0, *ends], ends, strict=False)]))
+        for word, lower, tail in stems:
+            if not tail:
+                self[word] = letters[lower]
+            else:
+                if tail not in letters:
+                    letters[tail] = self.ids_of(tail).tobytes()
+                self[word] = letters[lower] + letters[tail]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
+        if len(self) > MEMO_WORDS:
+            self.clear()
+            self.letters.clear()
         new = set().union(*split).difference(self)
         if new:
-            self.learn(new)
+            joined = " ".join(new)
+            self.learn(new, "Σ" not in joined and unicodedata.is_normalized("NFC", joined))
         return [b"".join([self[w] for w in words]) for words in split]
 
 

@@ -26,6 +26,7 @@ from pricecast.llm.words import plain_texts
 
 SPACE = "▁"
 MEMO_WORDS = 400_000
+HALF_CHARS = 6
 _NEVER = float("inf")
 
 
@@ -65,6 +66,7 @@ class PieceCoder(dict):
         self.edges: dict[str, tuple[list, list]] = {}
         self.names = {i: p for p, i in self.ids.items()}
         self.compatible: dict[int, bool] = {}
+        self.spans: dict[str, list[int]] = {}
 
     def halves(self, piece: str) -> tuple[str, str]:
         """The two tokens whose merge makes this piece, found by merging its characters in order."""
@@ -124,6 +126,7 @@ class PieceCoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MEMO_WORDS:
             self.clear()
+            self.spans.clear()
         if len(word) > 1 and word[-2:] not in self.joined:  # no token crosses this border, as before a full stop
             out = self[word[:-1]] + self.part(word[-1])
         elif word[0] == "\n":
@@ -133,18 +136,36 @@ class PieceCoder(dict):
         self[word] = out
         return out
 
+    def known(self, text: str) -> list[int]:
+        """Like ``tokens``, but looks up short texts and joins the halves of longer ones where these are compatible.
+
+        Tokens are the encoding of a text if all neighbours are compatible, so only the pair in the middle needs a test.
+        """
+        if len(text) <= HALF_CHARS:
+            ids = self.spans.get(text)
+            if ids is None:
+                ids = self.spans[text] = self.tokens(text)
+            return ids
+        middle = len(text) // 2
+        for k in (middle, middle + 1, middle - 1):
+            left, right = self.known(text[:k]), self.known(text[k:])
+            pair = left[-1] << 32 | right[0]
+            if self.compatible[pair] if pair in self.compatible else self.fits(pair):
+                return left + right
+        return self.tokens(text)
+
     def part(self, text: str) -> bytes:
         """The ids of a part of a text that no token leaves."""
         if self.chars.issuperset(text):
-            ids = self.tokens(text)
+            ids = self.known(text)
         else:
             ids, start = [], 0
             for k, c in enumerate(text):
                 if c not in self.chars:
-                    ids += self.tokens(text[start:k])
-                    ids += [self.bytes.get(b, self.unknown) for b in c.encode()] if self.bytes else [self.unknown]
+                    ids = ids + self.known(text[start:k])
+                    ids = ids + ([self.bytes.get(b, self.unknown) for b in c.encode()] if self.bytes else [self.unknown])
                     start = k + 1
-            ids += self.tokens(text[start:])
+            ids = ids + self.known(text[start:])
         return pack(f"<{len(ids)}i", *ids)
 
     def spaces(self, n: int) -> bytes:
