@@ -25,6 +25,8 @@ BUCKETS = 1 << 16
 TARGET_ROWS = 20_000
 #: A log weight is so many times the mean log ratio of a text's n-grams, so that long and short texts compare.
 STRENGTH = 200.0
+#: The mean is taken as if so many n-grams with a ratio of one came on top, so a few odd words don't condemn a short text.
+NEUTRAL = 20
 #: As many texts are drawn as have a higher weight than this share of the target texts.
 LOST = 0.001
 _BINS = 4096
@@ -112,7 +114,7 @@ def draw_like_target(docs: DataFrame, good: DataFrame, key: str = "doc_id", text
             for start, end in text_slices(texts):
                 found, row = ngram_buckets(texts.slice(start, end - start), buckets)
                 sums = np.bincount(row, ratios.value[found], minlength=end - start)
-                weights.append(STRENGTH * sums / np.maximum(np.bincount(row, minlength=end - start), 1))
+                weights.append(STRENGTH * sums / (np.bincount(row, minlength=end - start) + NEUTRAL))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(weights))], names=[*batch.schema.names, "log_weight"])
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key", "text"), 11) + 0.5) / float(1 << 53)
