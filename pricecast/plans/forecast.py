@@ -35,8 +35,10 @@ def score_forecaster(spark: SparkSession, root: str, params_path: str | None = N
                      model_name: str = "trained") -> DataFrame:
     """30-step forecasts from each series' active fitted model, in price units.
 
-    Only series with a single active registry version are scored; the rows carry
-    that version. Parameters come from ``params_path`` or a fresh fit.
+    Only series with a single active registry version are scored. Parameters come
+    from ``params_path``, which holds those of the active versions, and the rows
+    carry these versions. Without a path the models are fitted anew, and the rows
+    carry the time of this run as their version.
     """
     prices = tables.price_store(spark, root)
     params = spark.read.parquet(params_path) if params_path else fit_forecaster(spark, root)
@@ -45,6 +47,8 @@ def score_forecaster(spark: SparkSession, root: str, params_path: str | None = N
         "series_id", F.col("version").alias("model_version"))
     ctx = forecast.forecast_context(prices).join(active, "series_id")
     out = forecast.apply_forecaster(ctx.drop("model_version"), params)
+    if not params_path:
+        active = active.withColumn("model_version", F.date_format(F.current_timestamp(), "yyyyMMdd_HHmmss"))
     return out.join(active, "series_id").select(
         "series_id", "model_version", "origin_date", "step", "date", "value")
 
