@@ -22,7 +22,6 @@ from pricecast.functions.columns import by_series, ratio
 from pricecast.operators.calendar import fill_calendar
 from pricecast.operators.metrics import error_aggregates
 from pricecast.operators.prepare import tail_split_column
-from pricecast.operators.report import gaussian
 from pricecast.session import ship_package
 
 
