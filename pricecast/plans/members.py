@@ -118,18 +118,28 @@ WHERE model = 'pretrained' AND {_FINITE}
 GROUP BY series_id, origin_date, horizon
 """
 
+COMPLETE_PATHS_SQL = f"""
+SELECT series_id, origin_date, model, sample_id, count(*) FILTER (WHERE step BETWEEN 1 AND 30 AND {_FINITE}) = 30 AS complete
+FROM ({UNIQUE_MEMBERS_SQL}) u GROUP BY series_id, origin_date, model, sample_id
+"""
+
 FORECAST_GATE_SQL = f"""
-WITH paths AS (
-  SELECT series_id, origin_date, model, sample_id,
-    count(*) FILTER (WHERE step BETWEEN 1 AND 30 AND {_FINITE}) = 30
-      AND count(*) FILTER (WHERE step BETWEEN 1 AND 30 AND NOT {_FINITE}) = 0 AS complete
-  FROM ({UNIQUE_MEMBERS_SQL}) u GROUP BY series_id, origin_date, model, sample_id)
 SELECT series_id, origin_date,
   count(*) FILTER (WHERE model = 'trained') > 0
   AND count(*) FILTER (WHERE model = 'trained' AND NOT complete) = 0
-  AND count(*) FILTER (WHERE model = 'pretrained') > 0
-  AND count(*) FILTER (WHERE model = 'pretrained' AND NOT complete) = 0 AS ok
-FROM paths GROUP BY series_id, origin_date
+  AND count(*) FILTER (WHERE model = 'pretrained' AND complete) > 0 AS ok
+FROM ({COMPLETE_PATHS_SQL}) paths GROUP BY series_id, origin_date
+"""
+
+ACCEPTED_STEPS_SQL = f"""
+SELECT u.series_id, u.origin_date, u.step, avg(u.value) FILTER (WHERE u.model = 'pretrained') AS pre,
+       max(u.value) FILTER (WHERE u.model = 'trained') AS tr
+FROM ({UNIQUE_MEMBERS_SQL}) u
+JOIN ({COMPLETE_PATHS_SQL}) p ON p.complete AND p.series_id = u.series_id AND p.origin_date = u.origin_date
+  AND p.model = u.model AND p.sample_id IS NOT DISTINCT FROM u.sample_id
+JOIN ({FORECAST_GATE_SQL}) g ON g.ok AND g.series_id = u.series_id AND g.origin_date = u.origin_date
+WHERE u.step BETWEEN 1 AND 30
+GROUP BY u.series_id, u.origin_date, u.step
 """
 
 BLEND_FORECASTS_SQL = f"""
@@ -150,11 +160,9 @@ FROM raw
 
 _ACCEPTED_WEIGHTED = f"""
 SELECT ms.*, w.horizon, w.wc, w.wn
-FROM ({MEMBER_STEPS_SQL}) ms
-JOIN ({FORECAST_GATE_SQL}) g USING (series_id, origin_date)
+FROM ({ACCEPTED_STEPS_SQL}) ms
 JOIN (VALUES ('1d', 1, 0.7, 0.3), ('7d', 7, 0.6, 0.4), ('30d', 30, 0.5, 0.5)) w(horizon, days, wc, wn)
   ON ms.step BETWEEN 1 AND w.days
-WHERE g.ok
 """
 
 HORIZON_ENSEMBLE_SQL = f"""
@@ -169,7 +177,9 @@ FROM ({_ACCEPTED_WEIGHTED}) a
 """
 
 UPSERT_PREDICTIONS_SQL = f"""
-WITH n AS ({PREDICTION_ROWS_SQL})
+WITH n AS (
+  SELECT * FROM ({PREDICTION_ROWS_SQL}) p
+  QUALIFY row_number() OVER (PARTITION BY series_id, date, horizon ORDER BY origin_date DESC) = 1)
 SELECT series_id, date, horizon, origin_date, pretrained_pred, trained_pred, ensemble_pred, model_version
 FROM stored_predictions s
 WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.series_id = s.series_id AND n.date = s.date AND n.horizon = s.horizon)
