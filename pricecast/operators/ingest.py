@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.functions.columns import by_series
@@ -46,6 +46,27 @@ def find_gaps(bars: DataFrame, max_days: int = 4) -> DataFrame:
     )
 
 
+def missing_days(gaps: DataFrame) -> DataFrame:
+    """Every calendar day strictly inside each gap, with the gap's start."""
+    return gaps.select("series_id", "gap_start", F.explode(
+        F.sequence(F.date_add("gap_start", 1), F.date_sub("gap_end", 1))).alias("date"))
+
+
+def gap_report(gaps: DataFrame, loaded: DataFrame, max_days: int = 4) -> DataFrame:
+    """Per gap, the bars loaded into it and whether a hole of more than ``max_days`` days is left.
+
+    ``loaded`` has ``series_id``, ``gap_start`` and ``date``.
+    """
+    key = ["series_id", "gap_start"]
+    earlier = F.coalesce(F.lag("date").over(Window.partitionBy(*key).orderBy("date")), F.col("gap_start"))
+    filled = loaded.select(*key, "date", F.datediff("date", earlier).alias("_hole")).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_bars"), F.max("_hole").alias("_hole"), F.max("date").alias("_last"))
+    widest = F.greatest("_hole", F.datediff("gap_end", F.coalesce("_last", "gap_start")))
+    return gaps.join(filled, key, "left").select(
+        *key, "gap_end", "days", F.coalesce("_bars", F.lit(0)).cast("bigint").alias("bars_loaded"),
+        (widest > max_days).alias("still_open"))
+
+
 def upsert_rows(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
     """Insert-or-replace by key: every incoming row replaces its stored row wholesale.
 

@@ -5,6 +5,8 @@ Report requests are rows, so one plan answers every request at once.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -250,3 +252,56 @@ def forecast_report(requests: DataFrame, stored: DataFrame, prices: DataFrame, f
         local.alias("price_local"), "rate", "is_fallback", "weight_grams", "is_extended",
         format_amount(local).alias("amount_text"),
     )
+
+
+def request_prices(requests: DataFrame, stored: DataFrame, prices: DataFrame, fx_rates: DataFrame,
+                   seed: int = 42) -> DataFrame:
+    """Each request's forecast prices, one row per date of its length, for its weight and exchange rate.
+
+    ``known_price`` converts the stored forecast of the request's own horizon (30
+    days for longer ones) on its own date; dates without a value are left out. Past
+    the stored path ``known_price`` is NULL, and ``forecast_price`` continues with a
+    seeded random walk that all requests of a series share. Without a stored path,
+    the latest close is repeated. The walk is made once per series and horizon, as
+    long as its longest request. Repeated requests count once.
+    """
+    unique = requests.dropDuplicates(["request_id"])
+    label = F.when(F.col("horizon").isin("1d", "7d"), F.col("horizon")).otherwise(F.lit(CUSTOM_LABEL))
+    req = (
+        unique.select("request_id", "series_id", "weight_grams")
+        .join(resolve_horizon(unique).where("days IS NOT NULL"), "request_id")
+        .join(fx_with_fallback(unique, fx_rates), "request_id")
+        .select("request_id", "series_id", label.alias("horizon"), "days", "usd_inr_rate",
+                clamp_weight(F.col("weight_grams")).alias("weight_grams")))
+    key = ["series_id", "horizon"]
+    longest = req.groupBy(*key).agg(F.max("days").alias("_longest"))
+    rows = functools.reduce(DataFrame.unionByName, [
+        latest_rows(stored, h).withColumn("horizon", F.lit(h)) for h in ("1d", "7d", CUSTOM_LABEL)])
+    info = rows.groupBy(*key).agg(
+        F.max("origin_date").alias("_origin"), F.max("date").alias("_end"),
+        F.max_by(F.col("ensemble_pred"), F.when(F.col("ensemble_pred").isNotNull(), F.col("date"))).alias("_last"))
+    closes = prices.where(F.col("close").isNotNull()).groupBy("series_id").agg(
+        F.max("date").alias("_close_date"), F.max_by("close", "date").alias("_close"))
+
+    known = rows.where(F.col("ensemble_pred").isNotNull()).select(
+        *key, F.datediff("date", "origin_date").alias("step"), "date", F.col("ensemble_pred").alias("_value"),
+        F.lit(True).alias("_known"))
+    moments = return_moments(prices).select("series_id", "mu", "sigma")
+    tail = info.join(longest, key).where("_last IS NOT NULL AND date_add(_origin, _longest) > _end").join(
+        moments, "series_id", "left")
+    tail = tail.select(*key, "_origin", "_last", F.coalesce("mu", F.lit(0.0)).alias("mu"), F.coalesce("sigma", F.lit(0.0)).alias("sigma"),
+                       F.explode(F.sequence(F.datediff("_end", "_origin") + 1, F.col("_longest"))).alias("step"))
+    walk = F.sum(F.col("mu") - F.col("sigma") * F.col("sigma") / 2.0 + F.col("sigma") * gaussian(
+        seed, F.col("series_id"), F.col("step"))).over(Window.partitionBy(*key).orderBy("step"))
+    walked = tail.select(*key, "step", F.date_add("_origin", F.col("step")).alias("date"),
+                         (F.col("_last") * F.exp(walk)).alias("_value"), F.lit(False).alias("_known"))
+    repeated = longest.join(info, key, "left_anti").join(closes, "series_id").select(
+        *key, F.explode(F.sequence(F.lit(1), F.col("_longest"))).alias("step"), "_close_date", "_close").select(
+        *key, "step", F.date_add("_close_date", F.col("step")).alias("date"), F.col("_close").alias("_value"),
+        F.lit(True).alias("_known"))
+
+    path = known.unionByName(walked).unionByName(repeated)
+    price = usd_per_ounce_to_local(F.col("_value"), F.col("usd_inr_rate"), F.col("weight_grams"))
+    return req.join(path, key).where(F.col("step").between(1, F.col("days"))).select(
+        "request_id", "date", price.alias("forecast_price"), F.when(F.col("_known"), price).alias("known_price"),
+        "weight_grams", "usd_inr_rate")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from pricecast.operators import forecast, metrics, registry
 from pricecast.session import new_output_path
-from pricecast.sources import sinks, tables
+from pricecast.plans.bars import MODEL_SERIES_SQL
+from pricecast.plans.store import incremental_ingest
+from pricecast.sources import bars, sinks, tables
 
 
 def drift_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -53,6 +55,48 @@ def score_forecaster(spark: SparkSession, root: str, params_path: str | None = N
         "series_id", "model_version", "origin_date", "step", "date", "value")
 
 
+def save_forecasters(prices: DataFrame, path: str, version: str) -> None:
+    """Fit a 90-to-30 forecaster per series and save weights, scaling and version."""
+    sinks.write_table(forecast.fit_forecaster(prices).withColumn("version", F.lit(version)), path)
+
+
+def forecast_with_saved(spark: SparkSession, prices: DataFrame, models: str, out: str) -> DataFrame:
+    """30 days ahead of each series' newest price, by the model saved for it at ``models``.
+
+    Writes the forecasts to ``{out}/forecast``, one CSV (date, pred) per series to
+    ``{out}/csv``, and the series without a saved model to ``{out}/without_model``.
+    Fails when no saved model is found.
+    """
+    saved = spark.read.parquet(models)
+    if not saved.take(1):
+        raise LookupError(f"no saved model in {models}")
+    sinks.write_table(prices.select("series_id").distinct().join(saved, "series_id", "left_anti"), f"{out}/without_model")
+    path = forecast.apply_forecaster(forecast.forecast_context(prices), saved).join(
+        saved.select("series_id", "version"), "series_id")
+    written = sinks.write_table(path.select("series_id", "version", "origin_date", "step", "date", "value"), f"{out}/forecast")
+    sinks.export_csv_per_series(written.withColumnRenamed("value", "pred"), f"{out}/csv", ["date", "pred"])
+    return written
+
+
+def saved_model_forecast(spark: SparkSession, root: str, version: str = "1", out: str | None = None) -> DataFrame:
+    """Train on the stored prices, then forecast from the newly ingested ones with what the training saved."""
+    base = out or new_output_path(spark, "saved_model")
+    save_forecasters(tables.price_store(spark, root), f"{base}/models", version)
+    newer = incremental_ingest(spark, root, out=f"{base}/prices")
+    return forecast_with_saved(spark, newer, f"{base}/models", base)
+
+
+def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Drift forecasts from every date of each series' history, scored per lead time."""
+    return metrics.walk_forward_errors(bars.model_series(tables.bar_feed(spark, root), require_rows=False))
+
+
+def tune_blend_weights(spark: SparkSession, root: str) -> DataFrame:
+    """The error of eleven blends of both members on past forecasts, and the best one per horizon."""
+    return metrics.blend_weight_errors(tables.stored_predictions(spark, root),
+                                       bars.model_series(tables.bar_feed(spark, root), require_rows=False))
+
+
 def model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Holdout errors of each series' fitted 90-to-30 forecaster.
 
@@ -111,3 +155,28 @@ SELECT series_id, count(*) AS n, avg(abs(pred - actual)) AS mae, sqrt(avg((pred
        100 * avg(abs((pred - actual) / actual)) FILTER (WHERE actual <> 0) AS mape
 FROM p GROUP BY series_id
 """
+
+WALK_FORWARD_BACKTEST_SQL = f"""
+WITH m AS ({MODEL_SERIES_SQL}),
+o AS (SELECT series_id, date, close AS last, lag(close, 29) OVER (PARTITION BY series_id ORDER BY date) AS first FROM m),
+p AS (
+  SELECT o.series_id, (m.date - o.date)::INT AS step, o.last, m.close AS actual,
+         o.last + (m.date - o.date) * (o.last - o.first) / 30 AS pred
+  FROM o JOIN m ON m.series_id = o.series_id AND m.date BETWEEN o.date + 1 AND o.date + 30
+  WHERE o.first IS NOT NULL)
+SELECT series_id, step, count(*) AS n, avg(abs(pred - actual)) AS mae, sqrt(avg((pred - actual) * (pred - actual))) AS rmse,
+       100 * avg(abs((pred - actual) / actual)) FILTER (WHERE actual <> 0) AS mape, avg(abs(last - actual)) AS flat_mae
+FROM p GROUP BY series_id, step
+"""
+
+TUNE_BLEND_WEIGHTS_SQL = f"""
+WITH p AS (
+  SELECT horizon, pretrained_pred AS pre, trained_pred AS tr, close AS actual
+  FROM stored_predictions JOIN ({MODEL_SERIES_SQL}) m USING (series_id, date)
+  WHERE isfinite(pretrained_pred) AND isfinite(trained_pred) AND close <> 0),
+e AS (
+  SELECT horizon, w::INT AS weight_pct, count(*) AS n,
+         100 * avg(abs((w / 100.0 * pre + (1 - w / 100.0) * tr - actual) / actual)) AS mape
+  FROM p, range(0, 101, 10) r(w) GROUP BY horizon, w)
+SELECT *, row_number() OVER (PARTITION BY horizon ORDER BY mape, weight_pct DESC) = 1 AS best FROM e
+"""

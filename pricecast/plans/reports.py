@@ -97,6 +97,20 @@ def export_forecast_csv(spark: SparkSession, root: str, out: str | None = None)
         "series_id", "date", "ensemble_pred")
 
 
+def report_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each request's forecast as a CSV of date, forecast price, weight and exchange rate, in date order.
+
+    The files lie under ``{out}/csv``, one per request; the returned rows also tell stored prices from extended ones.
+    """
+    base = out or new_output_path(spark, "report")
+    rows = report.request_prices(tables.report_requests(spark, root), tables.stored_predictions(spark, root),
+                                 tables.price_store(spark, root), _fx(spark, root))
+    written = sinks.write_table(rows, f"{base}/rows")
+    sinks.export_csv_per_series(written, f"{base}/csv", ["date", "forecast_price", "weight_grams", "usd_inr_rate"],
+                                key="request_id")
+    return written
+
+
 def freshness_report(spark: SparkSession, root: str) -> DataFrame:
     """One status row per stored series."""
     return status.freshness_report(tables.price_store(spark, root), tables.stored_predictions(spark, root),

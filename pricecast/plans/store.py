@@ -110,6 +110,24 @@ def backfill(spark: SparkSession, root: str, chunk_months: int = 6, as_of: dt.da
     return ingest.backfill_summary(series, stored, loaded, chunk_months, as_of)
 
 
+def repair_gaps(spark: SparkSession, stored: DataFrame, feed: DataFrame, out: str | None = None) -> DataFrame:
+    """Load the bars missing inside each series' stored history from the feed, and report every gap.
+
+    A gap is a pair of neighbouring stored dates more than four days apart. Only
+    dates strictly inside gaps are loaded; stored rows stay as they are. The
+    repaired price table is written to ``{out}/prices``. A feed that can't be read
+    fails the job and never counts as an empty gap.
+    """
+    base = out or new_output_path(spark, "repair")
+    gaps = sinks.write_table(ingest.find_gaps(stored), f"{base}/gaps")
+    days = ingest.missing_days(gaps)
+    # The cut needs only series and date, so just the missing days' deliveries are deduplicated.
+    found = bars.valid_bars(feed, lambda rows: rows.join(days, ["series_id", "date"], "left_semi"))
+    loaded = sinks.write_table(found.join(days, ["series_id", "date"]), f"{base}/loaded")
+    sinks.write_table(stored.select(*bars.CLEAN_COLUMNS).unionByName(loaded.select(*bars.CLEAN_COLUMNS)), f"{base}/prices")
+    return ingest.gap_report(gaps, loaded)
+
+
 def append_rows(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Append normalized bar deliveries to a history table, creating it when absent.
 

@@ -78,7 +78,7 @@ def test_promoted_versions_point_at_their_fitted_parameters(spark, sf001, scratc
 
 def test_strict_run_fails_on_rejected_members_and_writes_no_predictions(spark, sf001, scratch):
     out = os.path.join(scratch, "strict")
-    # Every member pair in these tables has an incomplete sample path, so strict mode must fail.
+    # Some member pairs in these tables lack a complete trained path, so strict mode must fail.
     with pytest.raises(jobs.StageError) as err:
         jobs.daily_forecast_job(spark, sf001, out=out, strict=True, run_id="strict-run")
     assert err.value.stage == "predict"
