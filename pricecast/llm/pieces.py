@@ -17,6 +17,7 @@ from struct import pack
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -27,6 +28,8 @@ from pricecast.llm.words import plain_texts
 SPACE = "▁"
 MEMO_WORDS = 400_000
 HALF_CHARS = 6
+#: Rows handled at a time, so that a worker holds few texts and ids at once.
+ROWS = 500
 _NEVER = float("inf")
 
 
@@ -62,6 +65,7 @@ class PieceCoder(dict):
         for value, i in self.bytes.items():
             self.surfaces[i] = bytes([value])
         self.surfaces[source.unk_id()] = " ⁇ ".encode()
+        self.surfaces = pa.array(self.surfaces, pa.large_binary())
         self.unknown = source.unk_id()
         self.edges: dict[str, tuple[list, list]] = {}
         self.names = {i: p for p, i in self.ids.items()}
@@ -201,10 +205,19 @@ class PieceCoder(dict):
             out.append(ids)
         return b"".join([*out, self.spaces(run)]) if run else b"".join(out)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of these ids, without the space that encoding puts before it."""
-        text = b"".join([self.surfaces[i] for i in ids]).decode(errors="replace")
-        return text[1:] if text[:1] == " " and ids[0] != self.unknown else text
+    def decode(self, lists: pa.ListArray) -> list[str]:
+        """The text of each array of ids, without the space that encoding puts before it. A null array has an empty text."""
+        ids = lists.flatten()
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_numpy()])
+        joined = self.surfaces.take(ids)
+        _, offsets, data = joined.buffers()
+        cuts = np.frombuffer(offsets, "<i8")[ends].tolist() if len(ids) else [0] * len(ends)
+        firsts = ids.to_numpy()[np.minimum(ends[:-1], len(ids) - 1)].tolist() if len(ids) else [0] * len(lists)
+        data, texts = memoryview(data or b""), []
+        for first, start, end in zip(firsts, cuts, cuts[1:], strict=False):
+            text = str(data[start:end], "utf-8", "replace")
+            texts.append(text[1:] if text[:1] == " " and first != self.unknown else text)
+        return texts
 
 
 _coders: dict[bytes, PieceCoder] = {}
@@ -217,6 +230,12 @@ def coder(model: bytes) -> PieceCoder:
     return _coders[model]
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def _shared_model(docs: DataFrame, path: str | None):
     with open(path or default_model(), "rb") as file:
         return docs.sparkSession.sparkContext.broadcast(file.read())
@@ -233,7 +252,7 @@ def encode_pieces(docs: DataFrame, text: str = "text", ids: str = "ids", model:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = coder(shared.value)
-        for batch in batches:
+        for batch in _small(batches):
             found = [own.encode(t) for t in plain_texts(batch["text"]).to_pylist()]
             offsets = np.cumsum([0, *map(len, found)]) // 4
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
@@ -250,8 +269,8 @@ def decode_pieces(tokens: DataFrame, ids: str = "ids", text: str = "text", model
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = coder(shared.value)
-        for batch in batches:
-            texts = pa.array([own.decode(x) if x else "" for x in batch[ids].to_pylist()], pa.string())
+        for batch in _small(batches):
+            texts = pa.array(own.decode(batch[ids]), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, text])
 
     return rest.mapInArrow(decode, T.StructType([*rest.schema.fields, T.StructField(text, T.StringType())]))
