@@ -248,8 +248,6 @@ def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", sou
 
     rows = parts.select("chunk", F.col("row").getField(key).cast("long").alias("key"),
                         F.col("row").getField(source).cast("string").alias("source"), "text")
-    tokens = rows.mapInArrow(tokenize, "chunk long, key long, source string, ids binary")
-
     spark = docs.sparkSession
     tokens = write_table(rows.mapInArrow(tokenize, "chunk long, key long, source string, tokens long, ids binary"), new_output_path(spark, "tokens"))
     counts = write_table(tokens.groupBy("chunk", "source").agg(F.sum("tokens").alias("tokens")), new_output_path(spark, "source-tokens"))
