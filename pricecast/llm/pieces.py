@@ -28,6 +28,8 @@ from pricecast.llm.words import plain_texts
 SPACE = "▁"
 MEMO_WORDS = 400_000
 HALF_CHARS = 6
+#: Longer texts aren't halved, as that takes ever more trials where few borders are compatible, as in a long row of dashes.
+MOST_HALVED = 100
 #: Rows handled at a time, so that a worker holds few texts and ids at once.
 ROWS = 500
 _NEVER = float("inf")
@@ -131,8 +133,11 @@ class PieceCoder(dict):
         if len(self) >= MEMO_WORDS:
             self.clear()
             self.spans.clear()
-        if len(word) > 1 and word[-2:] not in self.joined:  # no token crosses this border, as before a full stop
-            out = self[word[:-1]] + self.part(word[-1])
+        end = len(word)
+        while end > 1 and word[end - 2:end] not in self.joined:  # no token crosses this border, as before a full stop
+            end -= 1
+        if end < len(word):
+            out = b"".join([self[word[:end]], *map(self.part, word[end:])])
         elif word[0] == "\n":
             out = self.part(word[0]) + self.part(word[1:])
         else:
@@ -150,6 +155,8 @@ class PieceCoder(dict):
             if ids is None:
                 ids = self.spans[text] = self.tokens(text)
             return ids
+        if len(text) > MOST_HALVED:
+            return self.tokens(text)
         middle = len(text) // 2
         for k in (middle, middle + 1, middle - 1):
             left, right = self.known(text[:k]), self.known(text[k:])
