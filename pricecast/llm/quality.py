@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricecast.llm.chunks import apart, column, restored
+from pricecast.llm.toxic import mark_toxic, toxic_terms
 from pricecast.llm.words import hashed_words, plain_texts, run_hashes, run_starts, text_slices
 from pricecast.session import new_output_path
 from pricecast.sources.sinks import write_table
@@ -126,3 +127,17 @@ def draw_like_target(docs: DataFrame, good: DataFrame, key: str = "doc_id", text
     many = weights.where(F.col("log_weight") >= least).count() if least is not None else weights.count()
     cut = kth_largest(weights, "drawn", many) if many else 0.0
     return restored(weighed.withColumn("kept", F.col("drawn") >= cut), docs, text, "log_weight", "kept")
+
+
+def draw_good_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` as ``draw_like_target`` gives them, with texts labelled good and not toxic as the target, and no toxic text kept.
+
+    ``labels`` has ``quality`` and ``toxic``, each 0 or 1, for some keys. Toxic texts can be well written, so they are told apart by
+    their terms, and those that are labelled toxic go in any case.
+    """
+    clean, toxic = labels.where("quality = 1 and toxic = 0"), labels.where("toxic = 1").select(column(key).alias("_toxic")).distinct()
+    terms = toxic_terms(docs, labels.where("quality = 1 and toxic = 1"), clean, key, text)
+    drawn = mark_toxic(draw_like_target(docs, clean.select(key), key, text), terms, text)
+    marked = drawn.join(F.broadcast(toxic), column(key) == F.col("_toxic"), "left")
+    fine = ~F.col("toxic") & F.col("_toxic").isNull()
+    return marked.withColumn("kept", F.col("kept") & fine).select(*[column(c) for c in drawn.columns if c != "toxic"])

@@ -13,7 +13,7 @@ from pricecast.llm.packing import pack_documents
 from pricecast.llm.pages import extract_pages
 from pricecast.llm.passages import remove_repeated_passages
 from pricecast.llm.pieces import decode_pieces, encode_pieces
-from pricecast.llm.quality import draw_like_target
+from pricecast.llm.quality import draw_good_texts
 from pricecast.llm.vectors import near_vectors
 from pricecast.sources.tables import read_table
 
@@ -72,9 +72,8 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_draw(spark: SparkSession, root: str) -> DataFrame:
-    """Per document, how much it resembles documents that are labelled good, and whether it stays."""
-    good = read_table(spark, root, "labels").where("quality = 1").select("doc_id")
-    return draw_like_target(read_table(spark, root, "documents"), good).select("doc_id", "log_weight", "kept")
+    """Per document, how much it resembles documents that are labelled good and not toxic, and whether it stays."""
+    return draw_good_texts(read_table(spark, root, "documents"), read_table(spark, root, "labels")).select("doc_id", "log_weight", "kept")
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
