@@ -1,7 +1,7 @@
 """Extract the main text of web pages by the container that the pages of a host agree on.
 
-Each page's containers are scored by the text that they hold themselves, less the text of links. The best one votes, with
-its score, for its path: the tags and classes from the top, with digits taken out so that numbered classes of one template
+Each page's containers are scored by their text, less the text of links. The smallest one with nearly all of it, and with the
+headline or introduction around it, votes with its score for its path: the tags and classes from the top, with digits taken out so that numbered classes of one template
 agree. The path with most votes wins its host. A second pass over the pages extracts the text in the host's container, or in
 the page's own best one where the page has no such path.
 """
@@ -39,6 +39,8 @@ AROUND_NAMES = re.compile(
     r"|newsletter|subscri\w*|share|sharing|social|related|recommend\w*|comments?|replies|disqus|popup|modal|widget|search|login)(?:$|[\s_-])", re.I)
 #: Elements that can hold an article.
 CONTAINERS = frozenset("article main section div td body".split())
+#: A container gives way to one inside it that holds at least this share of its text.
+NEARLY_ALL = 0.8
 #: An open element that ends when one of these starts.
 ENDED_BY = {"p": frozenset("p div ul ol table section article h1 h2 h3 h4 h5 h6 pre blockquote footer header nav aside form main dl hr".split()),
             "li": frozenset(["li"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]), "tr": frozenset(["tr"]),
@@ -46,14 +48,18 @@ ENDED_BY = {"p": frozenset("p div ul ol table section article h1 h2 h3 h4 h5 h6
 
 
 class Element:
-    """An open or closed element. ``holder`` is what its text counts for: the article around it, else the main part, else the next container."""
+    """An open or closed element. ``holder`` is what its text counts for: the article around it, else the main part, else the next container.
 
-    __slots__ = ("around", "end", "holder", "linked", "path", "score", "start", "tag")
+    ``score`` is the text that counts for it, ``total`` also has that of the containers inside. ``headed`` is whether a headline is among it.
+    """
+
+    __slots__ = ("above", "around", "end", "headed", "holder", "linked", "path", "score", "start", "tag", "total")
 
     def __init__(self, tag: str, path: str, around: bool, linked: bool, start: int, parent: Element | None):
         self.tag, self.path, self.around, self.linked, self.start = tag, path, around, linked, start
-        self.score, self.end = 0, -1
+        self.score, self.total, self.end, self.headed = 0, 0, -1, False
         above = parent.holder if parent else self
+        self.above = above if parent else None
         inside = above.tag == "article" or (above.tag == "main" and tag != "article")
         self.holder = above if inside or tag not in CONTAINERS else self
 
@@ -118,17 +124,39 @@ def parsed(page: str) -> tuple[list[str], list[Element]]:
         path = f"{parent.path}/{step_of(tag, attributes)}" if tag in CONTAINERS else parent.path
         element = Element(tag, path, around, parent.linked or tag == "a", len(pieces), parent)
         open_.append(element)
+        if tag == "h1" and not around:
+            element.holder.headed = True
         if tag in CONTAINERS and not around:
             found.append(element)
     if at < len(page):
         add(page[at:])
     close(0)
+    for element in reversed(found):
+        element.total += element.score
+        if element.above and element.holder is element:
+            element.above.total += max(element.total, 0)
+            element.above.headed |= element.headed
     return pieces, found
 
 
 def best_container(found: list[Element], path: str | None = None) -> Element:
-    """The container with the most text, among those with this path if there are any."""
-    return max([e for e in found if e.path == path and e.score > 0] or found, key=lambda e: e.score)
+    """The container with the most text among those with this path, if there are any, else the one that holds the page's article.
+
+    That is an article or main part with more text than any other container has itself. On other pages it is the smallest container with nearly
+    all text, or the one around it if that adds text of its own or the headline.
+    """
+    if same := [e for e in found if e.path == path and e.total > 0]:
+        return max(same, key=lambda e: e.total)
+    best = max(found, key=lambda e: e.score)
+    if best.tag in ("article", "main"):
+        return best
+    best = found[0]
+    for element in found:  # in page order, so a container comes before those inside it
+        if element.above is best and element.holder is element and element.total >= NEARLY_ALL * best.total > 0:
+            best = element
+    while best.above and best.above.tag not in ("", "body") and (best.above.score > 0 or best.above.headed > best.headed):
+        best = best.above
+    return best
 
 
 def text_between(pieces: list[str | None], start: int, end: int) -> str:
@@ -144,8 +172,8 @@ def host_paths(pages: DataFrame) -> DataFrame:
             votes: dict[tuple[str, str], int] = {}
             for host, page in zip(batch["host"].to_pylist(), plain_texts(batch["html"]).to_pylist()):
                 best = best_container(parsed(page)[1])
-                if best.score > 0:
-                    votes[host, best.path] = votes.get((host, best.path), 0) + best.score
+                if best.total > 0:
+                    votes[host, best.path] = votes.get((host, best.path), 0) + best.total
             yield pa.RecordBatch.from_pydict({
                 "host": pa.array([h for h, _ in votes], pa.string()), "path": pa.array([p for _, p in votes], pa.string()),
                 "votes": pa.array(list(votes.values()), pa.int64())})
