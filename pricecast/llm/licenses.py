@@ -1,14 +1,12 @@
 """Find licence notices in texts, also where they were edited a little.
 
-A text is cut into overlapping windows, long enough that each notice lies whole in at least one. Windows and notices are
-compared by min-hashes of their five-word runs: one equal hash makes a candidate. The number of hashes is chosen for each
-notice so that a window which holds it is missed less often than a given rate. A candidate counts if enough of the notice's
-runs are truly there.
+Every five-word run of a text is looked up among those of all notices. Hits of one notice that follow each other closely are
+taken together, also across inserted words, and count if they are enough of the notice's runs.
 """
 
 from __future__ import annotations
 
-import math
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,12 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.llm.chunks import column
-from pricecast.llm.words import hashed_words, mixed, plain_texts, run_hashes, run_starts, text_slices
+from pricecast.llm.words import hashed_words, plain_texts, run_hashes, run_starts, text_slices
 from pricecast.session import ship_package
 
 RUN_WORDS = 5
 CONTAINED = 0.8
-MISSED = 1e-4
 
 #: Common notices by SPDX identifier: short statements and the opening or standard header of the licence.
 NOTICES: dict[str, tuple[str, ...]] = {
@@ -64,66 +61,61 @@ for _byte in range(128):
 
 
 class Template(NamedTuple):
+    """A notice with how often it has each run, and how many runs it has."""
+
     license: str
     notice: str
-    runs: np.ndarray
-    window: int
-    step: int
-    hashes: int
+    runs: Counter[int]
+    size: int
 
 
-def template(license_: str, notice: str, contained: float, missed: float) -> Template:
-    """A notice with its windows: twice as many runs as it has, so far apart that it lies whole in one."""
-    runs = np.unique(run_hashes(hashed_words(pa.array([notice]), FOLD).hashes, RUN_WORDS))
-    if not len(runs):
+def template(license_: str, notice: str) -> Template:
+    runs = run_hashes(hashed_words(pa.array([notice]), FOLD).hashes, RUN_WORDS).tolist()
+    if not runs:
         raise ValueError(f"a notice needs at least {RUN_WORDS} words: {notice}")
-    window = 2 * len(runs)
-    alike = contained * len(runs) / (window + (1 - contained) * len(runs))
-    return Template(license_, notice, runs, window, window - len(runs) + 1, math.ceil(math.log(missed) / math.log(1 - alike)))
-
-
-def candidates(runs: np.ndarray, found: list[Template]) -> Iterator[tuple[int, int]]:
-    """(template, first run) of each window that shares a min-hash with a template. All these have windows of one size."""
-    window, step = found[0].window, found[0].step
-    padded = np.r_[runs, np.full((-len(runs)) % step + window, runs[-1], np.uint64)]
-    starts = np.arange(0, len(runs), step)
-    seen: set[tuple[int, int]] = set()
-    for k in range(max(t.hashes for t in found)):
-        factor = mixed(np.array([k + 1], np.uint64))[0] | np.uint64(1)
-        order = padded * factor
-        least = order[:len(starts) * step:step].copy()
-        for n in range(1, window):
-            np.minimum(least, order[n:n + len(starts) * step:step], out=least)
-        wanted = np.array([(t.runs * factor).min() for t in found])
-        for at in np.flatnonzero(np.isin(least, wanted)).tolist():
-            seen.update((t, int(starts[at])) for t in np.flatnonzero(wanted == least[at]).tolist())
-    yield from sorted(seen)
+    return Template(license_, notice, Counter(runs), len(runs))
+
+
+def stretches(hits: list[tuple[int, int]], found: Template, contained: float) -> Iterator[tuple[float, int, int]]:
+    """(share, first word, end word) of stretches of hits, (word, run) in order, that have enough of a notice and no run too often.
+
+    Two neighbouring hits are at most the notice's length apart, beyond the runs that a single change takes away.
+    """
+    inside: deque[tuple[int, int]] = deque()
+    counts: Counter[int] = Counter()
+    for at, run in [*hits, (None, None)]:
+        far = at is None or (inside and at - inside[-1][0] > found.size + RUN_WORDS)
+        if (far or counts[run] == found.runs[run]) and len(inside) >= contained * found.size:
+            yield len(inside) / found.size, inside[0][0], inside[-1][0] + RUN_WORDS
+            far = True  # the next notice starts anew
+        if far:
+            inside.clear()
+            counts.clear()
+        while inside and counts[run] == found.runs[run]:
+            counts[inside.popleft()[1]] -= 1
+        inside.append((at, run))
+        counts[run] += 1
 
 
 def matches(texts: pa.Array, templates: list[Template], contained: float) -> list[tuple[int, int, float, int, int]]:
     """(text, template, share of the notice's runs, first word, end word) of each notice found."""
     words = hashed_words(texts, FOLD)
     at, text = run_starts(words.counts, RUN_WORDS)
-    out: set[tuple[int, int, float, int, int]] = set()
     if not len(at):
         return []
     runs = run_hashes(words.hashes, RUN_WORDS)[at]
     first_words = np.cumsum(words.counts) - words.counts
-    by_window: dict[int, list[int]] = {}
+    holders: dict[int, list[int]] = defaultdict(list)
     for k, t in enumerate(templates):
-        by_window.setdefault(t.window, []).append(k)
-    for own in by_window.values():
-        for which, start in candidates(runs, [templates[k] for k in own]):
-            k = own[which]
-            end = start + templates[k].window
-            there = np.flatnonzero(np.isin(runs[start:end], templates[k].runs)) + start
-            for row in np.unique(text[there]).tolist():
-                hit = there[text[there] == row]
-                share = len(np.unique(runs[hit])) / len(templates[k].runs)
-                if share >= contained:
-                    first = int(at[hit[0]] - first_words[row])
-                    out.add((row, k, share, first, int(at[hit[-1]] - first_words[row]) + RUN_WORDS))
-    return without_overlaps(out)
+        for run in t.runs:
+            holders[run].append(k)
+    wanted = np.sort(np.array(list(holders), np.uint64))
+    there = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, runs), len(wanted) - 1)] == runs)
+    hits: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
+    for row, word, run in zip(text[there].tolist(), (at[there] - first_words[text[there]]).tolist(), runs[there].tolist()):
+        for k in holders[run]:
+            hits[row, k].append((word, run))
+    return without_overlaps({(row, k, *s) for (row, k), own in hits.items() for s in stretches(own, templates[k], contained)})
 
 
 def without_overlaps(found: set[tuple[int, int, float, int, int]]) -> list[tuple[int, int, float, int, int]]:
@@ -139,15 +131,14 @@ def without_overlaps(found: set[tuple[int, int, float, int, int]]) -> list[tuple
 
 
 def license_notices(docs: DataFrame, key: str = "doc_id", text: str = "text", notices: dict[str, tuple[str, ...]] | None = None,
-                    contained: float = CONTAINED, missed: float = MISSED) -> DataFrame:
+                    contained: float = CONTAINED) -> DataFrame:
     """Each notice found: the row's key, ``license``, ``notice``, ``share`` of its five-word runs, and ``first_word`` and ``end_word``.
 
-    Words are compared without regard to case and ASCII punctuation. ``contained`` is the smallest share that counts; a window that holds such a notice is
-    missed at a rate of at most ``missed``. Of notices that overlap, the most complete one counts. A notice that comes several times gives a row each. Null and empty texts have
+    Words are compared without regard to case and ASCII punctuation. ``contained`` is the smallest share that counts. Of notices that overlap, the most complete one counts. A notice that comes several times gives a row each. Null and empty texts have
     none, nor has an empty table. Repeated rows and rows without a key each give their own. No other column is read.
     """
     ship_package(docs.sparkSession)
-    templates = [template(name, notice, contained, missed) for name, texts in (notices or NOTICES).items() for notice in texts]
+    templates = [template(name, notice) for name, texts in (notices or NOTICES).items() for notice in texts]
     rows = docs.select(column(key).alias("key"), F.coalesce(column(text), F.lit("")).alias("text"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
