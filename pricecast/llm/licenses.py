@@ -34,6 +34,10 @@ NOTICES: dict[str, tuple[str, ...]] = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
         "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
         "publish, distribute, sublicense, and/or sell copies of the Software"),
+    "BSD-2-Clause": (
+        "Licensed under the BSD 2-Clause License",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met"),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
@@ -45,7 +49,16 @@ NOTICES: dict[str, tuple[str, ...]] = {
         "licensed under the GNU General Public License, version 3",
         "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
     "LGPL-2.1": ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1",),
+    "LGPL-3.0": ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3",),
     "AGPL-3.0": ("under the terms of the GNU Affero General Public License as published by the Free Software Foundation",),
+    "EPL-1.0": ("made available under the terms of the Eclipse Public License v1.0",),
+    "EPL-2.0": ("made available under the terms of the Eclipse Public License 2.0", "made available under the terms of the Eclipse Public License v. 2.0"),
+    "CC0-1.0": ("Licensed under CC0 1.0 Universal", "has waived all copyright and related or neighboring rights to",
+                "dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law"),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0",),
+    "Zlib": ("This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for "
+             "any damages arising from the use of this software",),
+    "WTFPL": ("DO WHAT THE FUCK YOU WANT TO PUBLIC LICENSE",),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
     "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",),
     "Unlicense": ("This is free and unencumbered software released into the public domain",),
@@ -54,6 +67,15 @@ NOTICES: dict[str, tuple[str, ...]] = {
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
 }
 
+#: Words that tell a licence from others with nearly the same notice. One of these must stand in the notice or up to ``AFTER`` words behind it.
+TELLING: dict[str, tuple[str, ...]] = {
+    "BSD-3-Clause": ("3 clause", "endorse or promote products"), "GPL-2.0": ("version 2",), "GPL-3.0": ("version 3",),
+    "LGPL-2.1": ("version 2 1",), "LGPL-3.0": ("version 3",), "AGPL-3.0": ("affero",), "EPL-1.0": ("v1 0", "1 0"), "EPL-2.0": ("2 0",),
+    "CC-BY-4.0": ("by 4 0", "attribution 4 0"), "CC-BY-SA-4.0": ("sa", "sharealike"), "CC-BY-NC-4.0": ("nc", "noncommercial"),
+}
+#: How far behind its notice a licence's telling words may stand; only the third clause of BSD comes later than the notice.
+AFTER = {"BSD-3-Clause": 160}
+
 #: Letters A-Z in lower case, and ASCII characters other than letters and digits as spaces.
 FOLD = np.arange(256, dtype=np.uint8)
 for _byte in range(128):
@@ -97,6 +119,12 @@ def stretches(hits: list[tuple[int, int]], found: Template, contained: float) ->
         counts[run] += 1
 
 
+def told(license_: str, words: np.ndarray) -> bool:
+    """Whether the hashed words hold what tells the licence from similar ones."""
+    phrases = [hashed_words(pa.array([p]), FOLD).hashes for p in TELLING.get(license_, ())]
+    return not phrases or any(np.isin(run_hashes(p, len(p)), run_hashes(words, len(p))).all() for p in phrases)
+
+
 def matches(texts: pa.Array, templates: list[Template], contained: float) -> list[tuple[int, int, float, int, int]]:
     """(text, template, share of the notice's runs, first word, end word) of each notice found."""
     words = hashed_words(texts, FOLD)
@@ -115,14 +143,22 @@ def matches(texts: pa.Array, templates: list[Template], contained: float) -> lis
     for row, word, run in zip(text[there].tolist(), (at[there] - first_words[text[there]]).tolist(), runs[there].tolist()):
         for k in holders[run]:
             hits[row, k].append((word, run))
-    return without_overlaps({(row, k, *s) for (row, k), own in hits.items() for s in stretches(own, templates[k], contained)})
+    found = set()
+    for (row, k), own in hits.items():
+        name = templates[k].license
+        for share, first, end in stretches(own, templates[k], contained):
+            start = first_words[row]
+            if told(name, words.hashes[start + first:start + min(end + AFTER.get(name, 1), words.counts[row])]):
+                found.add((row, k, share, first, end))
+    # Of equal matches the later template counts, so that BSD-3-Clause, if told, comes before BSD-2-Clause.
+    return without_overlaps(found)
 
 
 def without_overlaps(found: set[tuple[int, int, float, int, int]]) -> list[tuple[int, int, float, int, int]]:
     """Of matches that overlap in a text, the most complete one, then the longest."""
     kept: list[tuple[int, int, float, int, int]] = []
     taken: dict[int, list[tuple[int, int]]] = {}
-    for match in sorted(found, key=lambda m: (m[0], -m[2], m[3] - m[4], m[3], m[1])):
+    for match in sorted(found, key=lambda m: (m[0], -m[2], m[3] - m[4], m[3], -m[1])):
         spans = taken.setdefault(match[0], [])
         if all(match[4] <= start or end <= match[3] for start, end in spans):
             spans.append(match[3:])
