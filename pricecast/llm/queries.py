@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.llm.exact import exact_copies
+from pricecast.llm.hard_negatives import mine_hard_negatives
 from pricecast.llm.licenses import license_notices
 from pricecast.llm.lines import drop_common_lines
 from pricecast.llm.near_copies import near_copies
@@ -14,6 +15,8 @@ from pricecast.llm.pages import extract_pages
 from pricecast.llm.passages import remove_repeated_passages
 from pricecast.llm.pieces import decode_pieces, encode_pieces
 from pricecast.llm.quality import draw_good_texts
+from pricecast.llm.search import rank_texts
+from pricecast.llm.shards import shuffled_shards
 from pricecast.llm.vectors import near_vectors
 from pricecast.sources.tables import read_table
 
@@ -79,3 +82,26 @@ def quality_draw(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Every licence notice in the documents, with its place and how much of it is there."""
     return license_notices(read_table(spark, root, "documents"))
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """For every hundredth vector and its five nearest of the same label, the nearest of other labels that score a little lower.
+
+    Every seventh vector counts under the next label, as if it had been labelled wrongly, so some hard negatives lie very near.
+    """
+    vectors = read_table(spark, root, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its shard and its slot there after a shuffle into 16 shards of equal row counts, with its size and a checksum."""
+    text = F.coalesce("text", F.lit(""))
+    return shuffled_shards(read_table(spark, root, "documents"), 16).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """For each benchmark item, the 20 documents that share its terms most closely, where copies of the item would turn up first."""
+    return rank_texts(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
