@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from pricecast.llm.words import hashed_words
+from pricecast.llm.words import hashed_words, text_slices
 
 BLOCK = 128
 WIDTHS = (np.uint8, np.uint16, np.uint32)
@@ -22,8 +22,8 @@ COLUMNS = {"docs": np.int64, "sizes": np.int64, "terms": np.uint64, "holders": n
 
 def term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every term of these texts in order, and how many terms each text has."""
-    words = hashed_words(texts, FOLD)
-    return words.hashes, words.counts
+    found = [hashed_words(texts.slice(start, end - start), FOLD) for start, end in text_slices(texts)]
+    return tuple(np.concatenate([np.zeros(0, t), *[getattr(w, c) for w in found]]) for c, t in (("hashes", np.uint64), ("counts", np.int64)))
 
 
 def inverted(texts: pa.Array, docs: np.ndarray) -> dict[str, np.ndarray]:
