@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricecast.operators import align, ingest
 from pricecast.plans.bars import NORMALIZED_BARS_SQL, VALID_BARS_SQL
 from pricecast.session import new_output_path
-from pricecast.sources import bars, sinks, tables
+from pricecast.sources import bars, sinks, tables, versions
 
 AS_OF = dt.date(2026, 12, 31)
 
@@ -151,10 +151,9 @@ def load_instruments(spark: SparkSession, root: str, target: str | None = None)
     rows = align.macro_bars(tables.bar_feed(spark, root), tables.instruments(spark, root))
     path = target or new_output_path(spark, "macro")
     values = ("series_id", "open", "high", "low", "close", "volume")
-    if sinks.table_exists(spark, path):
-        merged = ingest.upsert_keep_existing(spark.read.parquet(path), rows, ("macro_code", "date"), values)
-        return sinks.replace_table(spark, merged, path)
-    return sinks.write_table(rows, path)
+    if versions.current_version(spark, path):
+        rows = ingest.upsert_keep_existing(versions.read_version(spark, path), rows, ("macro_code", "date"), values)
+    return versions.replace_rows(rows, path)
 
 
 PREDICTION_TYPES = (
@@ -172,12 +171,10 @@ def migrate_tables(spark: SparkSession, root: str, target: str | None = None) ->
     src = tables.stored_predictions(spark, root).select(
         *[F.col(c).cast(t).alias(c) for c, t in PREDICTION_TYPES])
     path = target or new_output_path(spark, "predictions")
-    out = sinks.replace_table(spark, src, path, skip_empty=True)
+    out = versions.replace_rows(src, path, skip_empty=True)
     if out is not None:
         return out
-    if sinks.table_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], src.schema)
+    return versions.read_version(spark, path) if versions.current_version(spark, path) else spark.createDataFrame([], src.schema)
 
 
 # Reference SQL (DuckDB, tables as views by name) stating what the queries return.

@@ -1,4 +1,4 @@
-"""Writers for job outputs: append, replace, CSV exports and archive tables.
+"""Writers for job outputs: append, CSV exports and archive tables.
 
 Each writer returns what it wrote (read back from storage) or a count, so
 callers report exactly what landed. Paths are always arguments.
@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricecast.session import new_output_path
-
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table is readable at ``path``."""
@@ -57,23 +55,6 @@ def counted(rows: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return rows.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def replace_table(spark: SparkSession, rows: DataFrame, path: str, skip_empty: bool = False) -> DataFrame | None:
-    """Replace all rows of the table at ``path``.
-
-    Replacing the target's rows is the point of this writer; nothing else is
-    removed. With ``skip_empty`` an empty source leaves the target untouched
-    (returns ``None``). The rows are first written to a fresh staging folder
-    under the work folder, so a failure never leaves a half-replaced target and
-    the source may be read from the target itself.
-    """
-    if skip_empty and not rows.take(1):
-        return None
-    staging = new_output_path(spark, "staging")
-    rows.write.mode("errorifexists").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def export_csv_per_series(rows: DataFrame, path: str, columns: list[str], key: str = "series_id",
                           order: str = "date") -> None:
     """One headed CSV per series (``{path}/{key}=<value>/part-*.csv``), rows in ``order``.
