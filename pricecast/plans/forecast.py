@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.operators import forecast, metrics, registry
+from pricecast.operators import forecast, metrics, pooled, registry, similar
 from pricecast.session import new_output_path
 from pricecast.plans.bars import MODEL_SERIES_SQL
 from pricecast.plans.store import incremental_ingest
@@ -118,6 +118,32 @@ def holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
     return metrics.holdout_metrics(tables.price_store(spark, root))
 
 
+def similar_windows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The ten past stretches of other series, or its own, that moved most like each series' last 30 closes.
+
+    The forecast from what followed them is written to ``{out}/forecast``.
+    """
+    base = out or new_output_path(spark, "similar")
+    closes = sinks.write_table(bars.model_series(tables.bar_feed(spark, root), require_rows=False), f"{base}/closes")
+    matched = similar.similar_windows(closes)
+    sinks.write_table(similar.forecast_from_matches(closes, matched), f"{base}/forecast")
+    return matched
+
+
+def pooled_forecast(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Train one forecaster on all series, save it to ``{out}/model``, and forecast every series with what was saved.
+
+    Each series' error, beside that of a model of its own, is written to ``{out}/errors``.
+    """
+    base = out or new_output_path(spark, "pooled")
+    prices = tables.price_store(spark, root)
+    dense = sinks.write_table(pooled.dense_closes(prices), f"{base}/closes")
+    model = sinks.write_table(pooled.fit_pooled(dense), f"{base}/model")
+    forecasts = sinks.write_table(pooled.pooled_forecast(prices, model, dense), f"{base}/forecast")
+    sinks.write_table(pooled.compared_errors(forecasts, prices, dense), f"{base}/errors")
+    return forecasts
+
+
 # Reference SQL (DuckDB, tables as views by name) stating what the queries return.
 
 DRIFT_FORECAST_SQL = """
@@ -180,3 +206,17 @@ e AS (
   FROM p, range(0, 101, 10) r(w) GROUP BY horizon, w)
 SELECT *, row_number() OVER (PARTITION BY horizon ORDER BY mape, weight_pct DESC) = 1 AS best FROM e
 """
+
+SIMILAR_WINDOWS_SQL = f"""
+WITH m AS (
+  SELECT series_id, date, list(close) OVER (PARTITION BY series_id ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS c,
+         lead(date, 30) OVER s AS then_date, lead(close, 30) OVER s / close - 1 AS next_change, max(date) OVER (PARTITION BY series_id) AS last_date
+  FROM ({MODEL_SERIES_SQL}) b WINDOW s AS (PARTITION BY series_id ORDER BY date)),
+w AS (SELECT *, list_transform(c, lambda x: x / c[30]) AS shape FROM m WHERE len(c) = 30 AND list_min(c) > 0),
+pairs AS (
+  SELECT q.series_id, w.series_id AS match_series_id, w.date AS match_end, list_distance(q.shape, w.shape) AS distance, w.next_change
+  FROM w q JOIN w ON q.date = q.last_date AND w.then_date <= q.date
+  QUALIFY row_number() OVER (PARTITION BY q.series_id, w.series_id ORDER BY distance, w.date) = 1)
+SELECT series_id, (row_number() OVER (PARTITION BY series_id ORDER BY distance, match_series_id))::INT AS rank, match_series_id, match_end, distance, next_change
+FROM pairs QUALIFY rank <= 10
+"""
