@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.operators import history, indicators, ingest
+from pricecast.operators import history, indicators, ingest, profile
 from pricecast.plans.bars import NORMALIZED_BARS_SQL, VALID_BARS_SQL
 from pricecast.session import new_output_path
 from pricecast.sources import bars, sinks, tables, versions
@@ -112,6 +112,28 @@ def correct_history(spark: SparkSession, root: str, out: str | None = None) -> D
                             out or new_output_path(spark, "corrections"))
 
 
+def add_to_profile(spark: SparkSession, closes: DataFrame, path: str) -> int:
+    """Add the summaries of newly loaded closes to the profile at ``path`` and return its version.
+
+    Summaries stored before stay as they are. A close that is corrected later can't be taken out of them again: rebuild the profile after corrections.
+    """
+    base = versions.current_version(spark, path)
+    return versions.commit_version(profile.summarise_closes(closes).withColumn("load", F.lit(f"load-{base + 1}")), path, base, part="load")
+
+
+def running_profile(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """A profile of each series' closes up to the end of each month, merged from stored summaries.
+
+    The closes of the newest day are added to the summaries of all days before, as a daily job would.
+    """
+    path = out or new_output_path(spark, "price-profile")
+    closes = sinks.write_table(bars.model_series(tables.bar_feed(spark, root), require_rows=False), new_output_path(spark, "closes"))
+    newest = closes.agg(F.max("date")).first()[0]
+    add_to_profile(spark, closes.where(F.col("date") < F.lit(newest)), path)
+    add_to_profile(spark, closes.where(F.col("date") == F.lit(newest)), path)
+    return profile.running_profile(versions.read_version(spark, path))
+
+
 # Reference SQL (DuckDB, tables as views by name) stating what the jobs return.
 
 _VALUES = "{'open': open, 'high': high, 'low': low, 'close': close, 'volume': volume}"

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.operators import members, predictions
+from pricecast.plans.bars import MODEL_SERIES_SQL
 from pricecast.session import new_output_path
-from pricecast.sources import sinks, tables
+from pricecast.sources import bars, sinks, tables
 
 
 def _members(spark: SparkSession, root: str) -> DataFrame:
@@ -83,6 +84,13 @@ def archive_forecast(spark: SparkSession, root: str, target: str | None = None)
     return written.where(F.col("run_timestamp") == F.lit(run_timestamp)).drop("run_timestamp")
 
 
+def prediction_bands(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The band in which 80% of the pretrained samples lie at each step, and how often such bands had held the actual close by then."""
+    closes = bars.model_series(tables.bar_feed(spark, root), require_rows=False)
+    bands = sinks.write_table(members.prediction_bands(_members(spark, root), closes), out or new_output_path(spark, "prediction-bands"))
+    return members.with_past_coverage(bands).select("series_id", "origin_date", "step", "date", "low", "mid", "high", "actual", "inside", "past_coverage")
+
+
 # Reference SQL (DuckDB, tables as views by name) stating what the queries return.
 
 _FINITE = "(value IS NOT NULL AND NOT isnan(value) AND NOT isinf(value))"
@@ -218,3 +226,18 @@ SELECT series_id, origin_date, horizon,
 FROM p CROSS JOIN (VALUES ('day', 1), ('week', 7), ('month', 30)) h(horizon, d)
 GROUP BY series_id, origin_date, horizon
 """
+
+PREDICTION_BANDS_SQL = f"""
+WITH sample AS (SELECT DISTINCT series_id, origin_date, sample_id, step, value FROM member_forecasts WHERE model = 'pretrained' AND step BETWEEN 1 AND 30),
+whole AS (SELECT series_id, origin_date, sample_id FROM sample WHERE isfinite(value) GROUP BY ALL HAVING count(*) = 30),
+band AS (
+  SELECT s.series_id, s.origin_date, s.step, quantile_cont(s.value, [0.1, 0.5, 0.9]) AS q
+  FROM sample s JOIN whole w ON w.series_id = s.series_id AND w.origin_date = s.origin_date AND w.sample_id IS NOT DISTINCT FROM s.sample_id
+  GROUP BY s.series_id, s.origin_date, s.step),
+dated AS (
+  SELECT b.series_id, b.origin_date, b.step, b.origin_date + b.step AS date, q[1] AS low, q[2] AS mid, q[3] AS high, c.close AS actual,
+         c.close BETWEEN q[1] AND q[3] AS inside
+  FROM band b LEFT JOIN ({MODEL_SERIES_SQL}) c ON c.series_id = b.series_id AND c.date = b.origin_date + b.step)
+SELECT *, (SELECT avg(p.inside::INT) FROM dated p WHERE p.step = d.step AND p.actual IS NOT NULL AND p.date <= d.origin_date) AS past_coverage
+FROM dated d
+"""
