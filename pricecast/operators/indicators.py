@@ -5,22 +5,19 @@ frame holds its full count of non-NULL inputs. All rolling work is native
 window functions over one ``(series_id ORDER BY date)`` specification, so Spark
 plans a single exchange and sort for all of them.
 
-Exponential averages are recurrences that no built-in function computes. They
-run in one grouped pandas pass per series (``applyInPandas``); a daily series
-is small (a century is under 37,000 rows) and scale comes from the number of
-series, which Spark spreads over tasks.
+Exponential averages are recurrences that no built-in function computes. They are
+running sums over blocks of rows, linked from block to block, in the same
+partitioning as all other windows.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pricecast.functions.columns import by_series, ratio
-from pricecast.session import ship_package
 
 
 def _w():
@@ -138,45 +135,71 @@ def returns(prices: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Exponential averages: one grouped pass computes every recurrence column.
+# Exponential averages: a recurrence, computed in blocks whose links are negligible beyond the block before.
 
 EMA_SPANS = (9, 12, 20, 26)
+#: A value counts for less than exp(-60) of itself one block later, far below what a double can tell.
+FADED = 60.0
+#: Weights within a block stay below exp(600), which a double can hold.
+LARGEST = 600.0
 
 
-def _ema(values: np.ndarray, span: int) -> np.ndarray:
-    """y[0] = x[0]; y[t] = (1-a) y[t-1] + a x[t] with a = 2/(span+1)."""
-    return pd.Series(values).ewm(span=span, adjust=False).mean().to_numpy()
-
+def exponential_means(prices: DataFrame, means: dict[str, tuple[str, int]]) -> DataFrame:
+    """Add exponential means by name, each of a column and with a span, seeded by the series' first value.
 
-def _recurrences(spans: tuple[int, ...], macd_spans: tuple[int, int, int] | None):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date", kind="stable")
-        x = pdf["close"].to_numpy(dtype="float64")
-        for s in spans:
-            pdf[f"ema_{s}"] = _ema(x, s)
-        if macd_spans is not None:
-            fast, slow, signal = macd_spans
-            line = _ema(x, fast) - _ema(x, slow)
-            pdf["macd"] = line
-            pdf["macd_signal"] = _ema(line, signal)
-        return pdf
-    return run
+    y[t] = (1-a) y[t-1] + a x[t] with a = 2/(span+1). Within a block of rows that is a running sum with growing weights. What lies before the block reaches
+    it through the last mean of the block before, and what lies before that has faded. The columns must not be NULL. All windows
+    use the same partitioning by series.
+    """
+    slowest, fastest = (1 - 2 / (pick(span for _, span in means.values()) + 1) for pick in (max, min))
+    rows = math.ceil(FADED / -math.log(slowest))
+    if rows * -math.log(max(fastest, 1e-300)) > LARGEST:
+        middle = sorted(span for _, span in means.values())[len(means) // 2]
+        quick = {name: mean for name, mean in means.items() if mean[1] < middle}
+        if not quick or fastest <= 0:
+            raise ValueError("a span of 1 is the value itself, and spans must be whole numbers above 1")
+        return exponential_means(exponential_means(prices, quick), {name: mean for name, mean in means.items() if name not in quick})
+    place = F.row_number().over(_w()) - 1
+    placed = prices.withColumns({"_block": F.floor(place / F.lit(rows)), "_place": place % rows})
+    within = Window.partitionBy("series_id", "_block").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("series_id").orderBy("_block").rangeBetween(-1, -1)
+    seed = (F.col("_block") == 0) & (F.col("_place") == 0)
+    fade = {name: math.log(1 - 2 / (span + 1)) for name, (_, span) in means.items()}
+
+    def own(name: str) -> Column:
+        value, span = means[name]
+        weight = F.when(seed, F.lit(1.0)).otherwise(F.lit(2 / (span + 1)))
+        return F.sum(weight * F.col(value) * F.exp(F.col("_place") * -fade[name])).over(within) * F.exp(F.col("_place") * fade[name])
+
+    local = placed.withColumns({f"_own_{name}": own(name) for name in means})
+    linked = local.withColumns({name: F.col(f"_own_{name}") + F.coalesce(
+        F.max_by(f"_own_{name}", "_place").over(before) * F.exp((F.col("_place") + 1) * fade[name]), F.lit(0.0)) for name in means})
+    return linked.select(*prices.columns, *means)
 
 
 def with_recurrences(prices: DataFrame, spans: tuple[int, ...] = EMA_SPANS,
                      macd_spans: tuple[int, int, int] | None = (12, 26, 9)) -> DataFrame:
-    """Add ``ema_<s>`` columns (and ``macd``, ``macd_signal``) in one grouped pass.
-
-    The input must have a non-NULL close on every row. The output keeps the
-    input's hash partitioning by ``series_id``, so windows applied afterwards
-    over the same series need no further exchange.
+    """Add ``ema_<s>`` columns (and ``macd``, ``macd_signal``); every row must have a close."""
+    if macd_spans is None:
+        return exponential_means(prices, {f"ema_{s}": ("close", s) for s in spans})
+    fast, slow, signal = macd_spans
+    means = {f"ema_{s}": ("close", s) for s in spans} | {"_fast": ("close", fast), "_slow": ("close", slow)}
+    line = F.col("_fast") - F.col("_slow")
+    if signal in (fast, slow):
+        out = exponential_means(exponential_means(prices, means).withColumn("macd", line), {"macd_signal": ("macd", signal)})
+        return out.drop("_fast", "_slow")
+    out = exponential_means(prices, means | {"_signal": ("close", signal)})
+    smoothed = mean_of_mean("_fast", fast, "_signal", signal) - mean_of_mean("_slow", slow, "_signal", signal)
+    return out.withColumns({"macd": line, "macd_signal": smoothed}).drop("_fast", "_slow", "_signal")
+
+
+def mean_of_mean(inner: str, inner_span: int, outer: str, outer_span: int) -> Column:
+    """The exponential mean of an exponential mean, from the means that both spans give of the values themselves.
+
+    Smoothing twice with different spans weights past values by a difference of two fading powers, so it is a mix of the two simple means.
     """
-    extra = [T.StructField(f"ema_{s}", T.DoubleType()) for s in spans]
-    if macd_spans is not None:
-        extra += [T.StructField("macd", T.DoubleType()), T.StructField("macd_signal", T.DoubleType())]
-    schema = T.StructType(list(prices.schema.fields) + extra)
-    ship_package(prices.sparkSession)
-    return prices.groupBy("series_id").applyInPandas(_recurrences(spans, macd_spans), schema)
+    a, b = 2 / (inner_span + 1), 2 / (outer_span + 1)
+    return (F.col(inner) * (b * (1 - a)) - F.col(outer) * (a * (1 - b))) / (b - a)
 
 
 def ema(prices: DataFrame, spans: tuple[int, ...] = EMA_SPANS) -> DataFrame:

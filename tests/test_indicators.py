@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from frames import prices
@@ -126,3 +128,14 @@ def test_indicator_table_recomputes_only_series_with_updated_prices(spark, sf001
     assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, full.collect()))
     changed = refreshed.where(F.col("series_id") == target).exceptAll(before.where(F.col("series_id") == target))
     assert changed.count() > 0
+
+
+@pytest.mark.parametrize("spans", [(9, 12, 20, 26), (2, 3, 400), (50,)])
+def test_exponential_means_follow_the_recurrence_over_long_series(spark, spans):
+    """Thousands of rows, so that blocks are linked many times, with a jump in level by a factor of a million."""
+    draw = np.random.default_rng(1)
+    closes = np.exp(np.cumsum(draw.normal(0, 0.03, 5000)))
+    closes[2500:] /= 1e6
+    found = ind.exponential_means(prices(spark, closes.tolist()).select("series_id", "date", "close"), {f"m{s}": ("close", s) for s in spans}).orderBy("date").toPandas()
+    for s in spans:
+        assert np.allclose(found[f"m{s}"], pd.Series(closes).ewm(span=s, adjust=False).mean(), rtol=1e-9, atol=0)

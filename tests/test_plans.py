@@ -81,3 +81,18 @@ def test_daily_cut_runs_before_the_dedupe(spark, sf001):
 def test_latest_origin_is_not_a_whole_series_window(spark, sf001):
     plan = _plan(reports.forecast_stats(spark, sf001))
     assert not re.search(r"Window \[max\(origin_date", plan)
+
+
+@pytest.mark.parametrize("query", [indicators.ema, indicators.macd])
+def test_exponential_means_need_no_python_and_one_exchange(spark, sf001, query):
+    plan = _plan(query(spark, sf001))
+    assert plan.count("Exchange") == 1 and "Python" not in plan and "Pandas" not in plan
+
+
+def test_indicator_table_needs_no_python_and_one_exchange(spark, sf001):
+    from pricecast.operators.indicators import close_indicator_table, indicator_table
+    from pricecast.sources.tables import price_store
+
+    for table in (indicator_table, close_indicator_table):
+        plan = _plan(table(price_store(spark, sf001)))
+        assert plan.count("Exchange") == 1 and "Python" not in plan and "Pandas" not in plan
