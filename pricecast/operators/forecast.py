@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricecast.functions.columns import by_series, ratio
+from pricecast.functions.columns import by_series, finite, ratio
 from pricecast.operators.calendar import fill_calendar
 from pricecast.operators.metrics import error_aggregates
 from pricecast.operators.prepare import tail_split_column
@@ -261,6 +261,25 @@ def apply_forecaster(context: DataFrame, params: DataFrame, n_out: int = OUTPUTS
     )
 
 
+def weight_rows(params: DataFrame, artifacts: DataFrame) -> DataFrame:
+    """A ``fit_forecaster`` table as stored model weights, one row per step, under each series' ``artifact_path``."""
+    steps = params.join(artifacts, "series_id").select("artifact_path", "lo", "hi", "intercept", F.posexplode("coef").alias("_step", "weights"))
+    return steps.select("artifact_path", (F.col("_step") + 1).cast("int").alias("step"), F.col("lo").alias("scale_min"), F.col("hi").alias("scale_max"),
+                        F.col("intercept")[F.col("_step")].alias("intercept"), "weights")
+
+
+def registered_params(active: DataFrame, weights: DataFrame, n_in: int = INPUTS, n_out: int = OUTPUTS) -> DataFrame:
+    """The stored weights of each registered model (series_id, version, artifact_path), as ``apply_forecaster`` takes them.
+
+    A model is left out unless every step has an intercept and ``n_in`` weights, all finite.
+    """
+    sound = finite("intercept") & (F.size("weights") == n_in) & F.forall("weights", finite) & F.col("step").between(1, n_out)
+    models = weights.where(sound).groupBy("artifact_path").agg(
+        F.array_sort(F.collect_list(F.struct("step", "intercept", "weights"))).alias("_steps"), F.first("scale_min").alias("lo"), F.first("scale_max").alias("hi"))
+    whole = models.where(F.size("_steps") == n_out)
+    return active.join(whole, "artifact_path").select("series_id", "version", "lo", "hi", F.col("_steps.weights").alias("coef"), F.col("_steps.intercept").alias("intercept"))
+
+
 def forecast_context(prices: DataFrame, n_in: int = INPUTS, before: dt.date | None = None) -> DataFrame:
     """The last ``n_in`` calendar-filled closes of each series as an array, oldest first.
 

@@ -33,25 +33,16 @@ def fit_forecaster(spark: SparkSession, root: str, out: str | None = None) -> Da
     return sinks.write_table(params, out or new_output_path(spark, "forecaster_params"))
 
 
-def score_forecaster(spark: SparkSession, root: str, params_path: str | None = None,
-                     model_name: str = "trained") -> DataFrame:
-    """30-step forecasts from each series' active fitted model, in price units.
-
-    Only series with a single active registry version are scored. Parameters come
-    from ``params_path``, which holds those of the active versions, and the rows
-    carry these versions. Without a path the models are fitted anew, and the rows
-    carry the time of this run as their version.
+def score_forecaster(spark: SparkSession, root: str, model_name: str = "trained") -> DataFrame:
+    """30-step forecasts from each series' active registered model, in price units, with the model's version.
+
+    Nothing is fitted: the weights are those stored for the version. A series has no forecast without exactly one active version, without a
+    whole set of weights for it, or with under 90 days of closes.
     """
-    prices = tables.price_store(spark, root)
-    params = spark.read.parquet(params_path) if params_path else fit_forecaster(spark, root)
-    active = registry.active_model(tables.model_registry(spark, root)).where(
-        (F.col("model_name") == model_name) & F.col("version").isNotNull()).select(
-        "series_id", F.col("version").alias("model_version"))
-    ctx = forecast.forecast_context(prices).join(active, "series_id")
-    out = forecast.apply_forecaster(ctx.drop("model_version"), params)
-    if not params_path:
-        active = active.withColumn("model_version", F.date_format(F.current_timestamp(), "yyyyMMdd_HHmmss"))
-    return out.join(active, "series_id").select(
+    active = registry.active_model(tables.model_registry(spark, root)).where((F.col("model_name") == model_name) & F.col("version").isNotNull())
+    params = forecast.registered_params(active.select("series_id", "version", "artifact_path"), tables.model_weights(spark, root))
+    out = forecast.apply_forecaster(forecast.forecast_context(tables.price_store(spark, root)), params)
+    return out.join(params.select("series_id", F.col("version").alias("model_version")), "series_id").select(
         "series_id", "model_version", "origin_date", "step", "date", "value")
 
 
@@ -220,3 +211,26 @@ pairs AS (
 SELECT series_id, (row_number() OVER (PARTITION BY series_id ORDER BY distance, match_series_id))::INT AS rank, match_series_id, match_end, distance, next_change
 FROM pairs QUALIFY rank <= 10
 """
+
+SCORE_FORECASTER_SQL = """
+WITH active AS (
+  SELECT series_id, any_value(version) AS model_version, any_value(artifact_path) AS artifact_path
+  FROM model_registry WHERE is_active AND model_name = 'trained' GROUP BY series_id HAVING count(*) = 1),
+whole AS (
+  SELECT artifact_path FROM model_weights
+  WHERE isfinite(intercept) AND len(weights) = 90 AND len(list_filter(weights, lambda w: w IS NOT NULL AND isfinite(w))) = 90 AND step BETWEEN 1 AND 30
+  GROUP BY artifact_path HAVING count(*) = 30),
+days AS (
+  SELECT p.series_id, d.day::DATE AS day, last_value(q.close IGNORE NULLS) OVER (PARTITION BY p.series_id ORDER BY d.day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS close
+  FROM (SELECT series_id, min(date) AS a, max(date) AS b FROM price_store GROUP BY series_id) p, unnest(generate_series(p.a, p.b, INTERVAL 1 DAY)) d(day)
+  LEFT JOIN price_store q ON q.series_id = p.series_id AND q.date = d.day::DATE),
+input AS (
+  SELECT series_id, max(day) AS origin_date, list(close ORDER BY day) AS closes
+  FROM (SELECT * FROM days QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY day DESC) <= 90) GROUP BY series_id HAVING count(*) = 90),
+scaled AS (
+  SELECT i.series_id, a.model_version, i.origin_date, w.*, CASE WHEN scale_max = scale_min THEN 1 ELSE scale_max - scale_min END AS span, i.closes
+  FROM input i JOIN active a USING (series_id) JOIN whole USING (artifact_path) JOIN model_weights w USING (artifact_path) WHERE w.step BETWEEN 1 AND 30)
+SELECT series_id, model_version, origin_date, step, origin_date + step AS date,
+       (intercept + list_sum(list_transform(range(1, 91), lambda k: weights[k] * (closes[k] - scale_min) / span))) * span + scale_min AS value
+FROM scaled
+"""

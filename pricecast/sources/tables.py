@@ -19,6 +19,7 @@ TABLE_NAMES = (
     "stored_predictions",
     "run_ledger",
     "model_registry",
+    "model_weights",
     "report_requests",
     "secret_terms",
 )
@@ -61,6 +62,10 @@ def model_registry(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "model_registry")
 
 
+def model_weights(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "model_weights")
+
+
 def report_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "report_requests")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,3 +49,22 @@ def test_holdout_scores_match_the_paired_errors(spark):
     assert got["n"] == 30
     assert got["mae"] == pytest.approx(sum(abs(e) for e in errors) / 30, rel=1e-9)
     assert got["rmse"] == pytest.approx(math.sqrt(sum(e * e for e in errors) / 30), rel=1e-9)
+
+
+def test_a_registered_model_forecasts_as_it_did_when_it_was_fitted(spark):
+    """Fit, store the weights, register the version, and score with what is stored; a model with a missing weight is left out."""
+    draw = np.random.default_rng(8)
+    table = prices(spark, (100 + np.cumsum(draw.normal(size=500))).tolist(), "S1").unionByName(prices(spark, (9 + np.cumsum(draw.normal(size=500)) / 50).tolist(), "S2"))
+    params = forecast.fit_forecaster(table).cache()
+    registered = spark.createDataFrame([("S1", "v1", "models/1"), ("S2", "v2", "models/2")], "series_id string, version string, artifact_path string")
+    stored = forecast.weight_rows(params, registered.select("series_id", "artifact_path"))
+    context = forecast.forecast_context(table)
+
+    def values(fitted):
+        return {(r["series_id"], r["step"]): r["value"] for r in forecast.apply_forecaster(context, fitted).collect()}
+
+    expected = values(params)
+    assert len(expected) == 60
+    assert values(forecast.registered_params(registered, stored)) == pytest.approx(expected)
+    damaged = stored.withColumn("weights", F.when((F.col("artifact_path") == "models/2") & (F.col("step") == 7), F.slice("weights", 1, 89)).otherwise(F.col("weights")))
+    assert {s for s, _ in values(forecast.registered_params(registered, damaged))} == {"S1"}
