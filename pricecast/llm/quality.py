@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricecast.llm.chunks import apart, column, restored
-from pricecast.llm.toxic import mark_toxic, toxic_terms
+from pricecast.llm.chunks import column
+from pricecast.llm.toxic import ToxicTerms, scores, toxic_terms
 from pricecast.llm.words import hashed_words, plain_texts, run_hashes, run_starts, text_slices
-from pricecast.session import new_output_path
+from pricecast.session import new_output_path, ship_package
 from pricecast.sources.sinks import write_table
 
 BUCKETS = 1 << 16
@@ -91,53 +91,90 @@ def kth_largest(rows: DataFrame, value: str, k: int) -> float:
     return low
 
 
-def draw_like_target(docs: DataFrame, good: DataFrame, key: str = "doc_id", text: str = "text", buckets: int = BUCKETS,
-                     target_rows: int = TARGET_ROWS, lost: float = LOST, seed: int = 11) -> DataFrame:
-    """``docs`` with ``log_weight``, how much more likely a text is under the target model, and ``kept``, whether it is drawn.
-
-    ``good`` has the keys of texts that are known to be good, in a column named like ``key``; at most ``target_rows`` are used. The
-    target model is fitted on half of these, the other on all texts. As many texts are drawn as weigh more than the lowest
-    ``lost`` share of the good texts that the model hasn't seen. The noise depends on the seed, the key and the text only, so repeated rows share their fate.
-
-    Null and empty texts have a weight of 1; null texts become empty. Without any good text all weights are 1 and all texts stay. An
-    empty table gives an empty table. Other columns pass through; columns named like the new ones are replaced.
-    """
+def text_decisions(docs: DataFrame, good: DataFrame, key: str = "doc_id", text: str = "text", buckets: int = BUCKETS,
+                   target_rows: int = TARGET_ROWS, lost: float = LOST, seed: int = 11, toxic: ToxicTerms | None = None) -> DataFrame:
+    """(key, hash, log_weight, kept) for each distinct key and text of ``docs``, as ``draw_like_target`` explains; toxic texts are not kept."""
     spark = docs.sparkSession
-    parts = apart(docs, text, column(key).alias("key"))
+    ship_package(spark)
+    parts = docs.select(column(key).alias("key"), F.coalesce(column(text), F.lit("")).alias("text"))
     sample = good.select(column(key).alias("key")).where("key is not null").distinct().orderBy(F.xxhash64("key"), "key").limit(target_rows)
     held_out = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(2)) == 0
     sample = write_table(sample.withColumn("held_out", held_out), new_output_path(spark, "target-keys"))
-    ratios = spark.sparkContext.broadcast(log_ratios(bucket_counts(parts, sample.where("not held_out").select("key"), buckets)))
+    ratios = log_ratios(bucket_counts(parts, sample.where("not held_out").select("key"), buckets))
+    shared = spark.sparkContext.broadcast((ratios, toxic))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ratios, terms = shared.value
         for batch in batches:
-            texts, weights = plain_texts(batch["text"]), []
+            texts, weights = plain_texts(batch["text"]), [np.zeros(0)]
             for start, end in text_slices(texts):
                 found, row = ngram_buckets(texts.slice(start, end - start), buckets)
-                sums = np.bincount(row, ratios.value[found], minlength=end - start)
+                sums = np.bincount(row, ratios[found], minlength=end - start)
                 weights.append(STRENGTH * sums / (np.bincount(row, minlength=end - start) + NEUTRAL))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(weights))], names=[*batch.schema.names, "log_weight"])
+            bad = scores(texts, terms) > terms.most if terms else np.zeros(len(texts), bool)
+            yield pa.RecordBatch.from_arrays([batch["key"], batch["hash"], batch["noise"], pa.array(np.concatenate(weights)), pa.array(bad)],
+                                             names=["key", "hash", "noise", "log_weight", "toxic"])
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key", "text"), 11) + 0.5) / float(1 << 53)
-    weighed = parts.withColumn("noise", -F.log(-F.log(uniform)))
-    weighed = weighed.mapInArrow(weigh, T.StructType([*weighed.schema.fields, T.StructField("log_weight", T.DoubleType())]))
-    weighed = weighed.withColumn("drawn", F.col("log_weight") + F.col("noise"))
-    weights = write_table(weighed.select("key", "log_weight", "drawn"), new_output_path(spark, "weights"))
+    hashed = parts.select("key", F.xxhash64("text").alias("hash"), (-F.log(-F.log(uniform))).alias("noise"), "text")
+    kind = T.StructType([*hashed.schema.fields[:3], T.StructField("log_weight", T.DoubleType()), T.StructField("toxic", T.BooleanType())])
+    weights = write_table(hashed.mapInArrow(weigh, kind).withColumn("drawn", F.col("log_weight") + F.col("noise")).drop("noise"), new_output_path(spark, "weights"))
     least = weights.join(F.broadcast(sample.where("held_out")), "key").agg(F.percentile_approx("log_weight", lost, 100_000)).first()[0]
     many = weights.where(F.col("log_weight") >= least).count() if least is not None else weights.count()
     cut = kth_largest(weights, "drawn", many) if many else 0.0
-    return restored(weighed.withColumn("kept", F.col("drawn") >= cut), docs, text, "log_weight", "kept")
+    return weights.groupBy("key", "hash").agg(F.any_value("log_weight").alias("log_weight"), F.any_value((F.col("drawn") >= cut) & ~F.col("toxic")).alias("kept"))
+
+
+def _beside(docs: DataFrame, decisions: DataFrame, key: str, text: str, how: str) -> tuple[DataFrame, str]:
+    """``docs`` joined to the decisions on keys and hashes of texts, and how the names of the added columns start: like no other."""
+    mark = "decided"
+    while any(c.lower().startswith(mark) for c in docs.columns):
+        mark = f"_{mark}"
+    hashed = docs.withColumn(f"{mark}_text", F.xxhash64(F.coalesce(column(text), F.lit(""))))
+    named = decisions.select(*[F.col(c).alias(f"{mark}_{c}") for c in decisions.columns])
+    return hashed.join(named, column(key).eqNullSafe(F.col(f"{mark}_key")) & (F.col(f"{mark}_text") == F.col(f"{mark}_hash")), how), mark
+
+
+def _with_decisions(docs: DataFrame, decisions: DataFrame, key: str, text: str) -> DataFrame:
+    joined, mark = _beside(docs, decisions, key, text, "inner")
+    new = ("log_weight", "kept")
+    return joined.select(*[column(c) for c in docs.columns if c.lower() not in new], *[F.col(f"{mark}_{c}").alias(c) for c in new])
+
+
+def draw_like_target(docs: DataFrame, good: DataFrame, key: str = "doc_id", text: str = "text", buckets: int = BUCKETS,
+                     target_rows: int = TARGET_ROWS, lost: float = LOST, seed: int = 11) -> DataFrame:
+    """``docs`` with ``log_weight``, how much more likely a text is under the target model, and ``kept``, whether it is drawn.
+
+    ``good`` has the keys of texts that are known to be good, in a column named like ``key``; at most ``target_rows`` are used. The
+    target model is fitted on half of these, the other on all texts. As many texts are drawn as weigh more than the lowest
+    ``lost`` share of the good texts that the model hasn't seen. The noise depends on the seed, the key and the text only, so repeated rows share their fate.
+
+    Null and empty texts have a weight of 1. Without any good text all weights are 1 and all texts stay. An
+    empty table gives an empty table. Other columns pass through; columns named like the new ones are replaced.
+    """
+    return _with_decisions(docs, text_decisions(docs, good, key, text, buckets, target_rows, lost, seed), key, text)
+
+
+def _good_decisions(docs: DataFrame, labels: DataFrame, key: str, text: str) -> DataFrame:
+    """Decisions with texts labelled good and not toxic as the target, and no toxic text kept."""
+    clean = labels.where("quality = 1 and toxic = 0")
+    terms = toxic_terms(docs, labels.where("quality = 1 and toxic = 1"), clean, key, text)
+    found = text_decisions(docs, clean.select(column(key)), key, text, toxic=terms)
+    toxic = labels.where("toxic = 1").select(column(key).alias("_toxic")).distinct()
+    return found.join(toxic, F.col("key") == F.col("_toxic"), "left").select("key", "hash", "log_weight", (F.col("kept") & F.col("_toxic").isNull()).alias("kept"))
 
 
 def draw_good_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` as ``draw_like_target`` gives them, with texts labelled good and not toxic as the target, and no toxic text kept.
 
     ``labels`` has ``quality`` and ``toxic``, each 0 or 1, for some keys. Toxic texts can be well written, so they are told apart by
-    their terms, and those that are labelled toxic go in any case.
+    their terms, and those that are labelled toxic go in any case. Null, empty and repeated texts, empty tables and clashing names
+    are as in ``draw_like_target``.
     """
-    clean, toxic = labels.where("quality = 1 and toxic = 0"), labels.where("toxic = 1").select(column(key).alias("_toxic")).distinct()
-    terms = toxic_terms(docs, labels.where("quality = 1 and toxic = 1"), clean, key, text)
-    drawn = mark_toxic(draw_like_target(docs, clean.select(key), key, text), terms, text)
-    marked = drawn.join(F.broadcast(toxic), column(key) == F.col("_toxic"), "left")
-    fine = ~F.col("toxic") & F.col("_toxic").isNull()
-    return marked.withColumn("kept", F.col("kept") & fine).select(*[column(c) for c in drawn.columns if c != "toxic"])
+    return _with_decisions(docs, _good_decisions(docs, labels, key, text), key, text)
+
+
+def only_good_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``draw_good_texts`` keeps, with all their own columns, whatever these are named."""
+    joined, _ = _beside(docs, _good_decisions(docs, labels, key, text).where("kept"), key, text, "left_semi")
+    return joined.select(*[column(c) for c in docs.columns])
