@@ -27,7 +27,7 @@ from pricecast.llm.words import plain_texts, text_slices
 from pricecast.session import new_output_path, ship_package
 from pricecast.sources.sinks import write_table
 
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 8 << 20
 #: Queries are answered in portions of about so many bytes of text, each of which every task holds.
 PORTION_BYTES = 4 << 20
 
