@@ -23,20 +23,29 @@ from pricecast.sources.sinks import write_table
 
 #: A comment, a declaration, an element without text of the page, a tag with its name and attributes, or a broken tag.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(script|style|title|noscript|template|textarea|svg|iframe|object|math)\b[^>]*>.*?(?:</\1\s*>|$)"
+    r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(script|style|title|noscript|template|textarea|svg|iframe|object|annotation|annotation-xml)\b[^>]*>.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|</?[a-zA-Z][^>]*(?:>|$)", re.S | re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that don't end a block of text.
-INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr img".split())
+INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr img"
+                   " math semantics mrow mi mn mo ms mtext mstyle msup msub msubsup mfrac msqrt mroot munder mover munderover mspace".split())
 #: Elements that hold text around an article, not the article.
 AROUND = frozenset("nav footer aside form button select menu dialog".split())
 #: Class names, ids and roles of such elements.
 AROUND_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar|footer|masthead|site-?header|cookies?|consent|notices?"
     r"|newsletter|subscri\w*|share|sharing|social|related|recommend\w*|comments?|replies|disqus|popup|modal|widget|search|login)(?:$|[\s_-])", re.I)
+#: Names that say what stands beside or isn't there, as themes put them on the element around a whole page.
+LAYOUT_NAMES = re.compile(r"(?<!\S)(?:has|no|with|without)[_-]\S+", re.I)
+#: Names of elements that hold no article, however long their text is.
+NEVER_ARTICLE = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|nav\w*|menu\w*|footer|cookies?|consent|comments?|replies|disqus|popup|modal)(?:$|[\s_-])", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: An element with so many times the text of the page around it holds the article, whatever its name.
+MOST_TEXT = 5
 #: Elements that can hold an article.
 CONTAINERS = frozenset("article main section div td body".split())
 #: A container gives way to one inside it that holds at least this share of its text.
@@ -47,15 +56,28 @@ ENDED_BY = {"p": frozenset("p div ul ol table section article h1 h2 h3 h4 h5 h6
             "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "option": frozenset(["option"])}
 
 
+class Aside:
+    """An element left out of the text, the one around it, and the size of its own text without links.
+
+    ``sure`` is whether it can't hold the article. ``at`` is where its tag starts.
+    """
+
+    __slots__ = ("at", "outer", "size", "sure")
+
+    def __init__(self, at: int, outer: Aside | None, sure: bool):
+        self.at, self.outer, self.size, self.sure = at, outer, 0, sure or bool(outer and outer.sure)
+
+
 class Element:
     """An open or closed element. ``holder`` is what its text counts for: the article around it, else the main part, else the next container.
 
     ``score`` is the text that counts for it, ``total`` also has that of the containers inside. ``headed`` is whether a headline is among it.
+    ``around`` is the innermost ``Aside`` that it is part of, if any.
     """
 
     __slots__ = ("above", "around", "end", "headed", "holder", "linked", "path", "score", "start", "tag", "total")
 
-    def __init__(self, tag: str, path: str, around: bool, linked: bool, start: int, parent: Element | None):
+    def __init__(self, tag: str, path: str, around: Aside | None, linked: bool, start: int, parent: Element | None):
         self.tag, self.path, self.around, self.linked, self.start = tag, path, around, linked, start
         self.score, self.total, self.end, self.headed = 0, 0, -1, False
         above = parent.holder if parent else self
@@ -71,13 +93,16 @@ def step_of(tag: str, attributes: str) -> str:
     return f"{tag}.{re.sub(r'[0-9]+', '', names[0])}" if names else tag
 
 
-def parsed(page: str) -> tuple[list[str], list[Element]]:
+def parsed(page: str, kept: frozenset[int] = frozenset()) -> tuple[list[str], list[Element]]:
     """The page's text as pieces, with None where a block ends, and its containers with the pieces that each spans.
 
-    Pieces outside of any article, such as menus, are left out.
+    Pieces outside of any article, such as menus, are left out. If that leaves next to nothing of a page, as where one form or an
+    element named for its sidebar is around everything, the page is read again with the element that holds its text. ``kept`` has
+    where the tags of such elements start.
     """
+    asides: list[Aside] = []
     pieces: list[str | None] = []
-    top = Element("", "", False, False, 0, None)
+    top = Element("", "", None, False, 0, None)
     open_, found, at = [top], [top], 0
 
     def close(n: int) -> None:
@@ -86,7 +111,9 @@ def parsed(page: str) -> tuple[list[str], list[Element]]:
 
     def add(text: str) -> None:
         inner = open_[-1]
-        if text and not inner.around:
+        if inner.around:
+            inner.around.size += 0 if inner.linked else len(text.strip())
+        elif text:
             pieces.append(text)
             if size := len(text.strip()):
                 inner.holder.score += -size if inner.linked else size
@@ -120,7 +147,13 @@ def parsed(page: str) -> tuple[list[str], list[Element]]:
         parent, attributes = open_[-1], mark[4]
         names = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)) if "=" in attributes else ""
         headed = tag == "header" and not any(e.tag == "article" for e in open_)
-        around = parent.around or tag in AROUND or headed or bool(names and tag not in ("html", "body", "article", "main") and AROUND_NAMES.search(names))
+        names = LAYOUT_NAMES.sub("", names) if tag not in HEADINGS and tag not in ("html", "body", "article", "main") else ""
+        named = bool(names and AROUND_NAMES.search(names))
+        sure = headed or (tag in AROUND and tag != "form") or (named and bool(NEVER_ARTICLE.search(names)))
+        around = parent.around
+        if sure or ((named or tag == "form") and mark.start() not in kept):
+            around = Aside(mark.start(), parent.around, sure)
+            asides.append(around)
         path = f"{parent.path}/{step_of(tag, attributes)}" if tag in CONTAINERS else parent.path
         element = Element(tag, path, around, parent.linked or tag == "a", len(pieces), parent)
         open_.append(element)
@@ -131,6 +164,15 @@ def parsed(page: str) -> tuple[list[str], list[Element]]:
     if at < len(page):
         add(page[at:])
     close(0)
+    if asides and not kept:
+        most = max(asides, key=lambda a: 0 if a.sure else a.size)
+        left = sum(max(e.score, 0) for e in found)
+        if not most.sure and most.size > MOST_TEXT * left and not any(e.score > 0 and e.tag in ("article", "main") for e in found):
+            around, starts = most, []
+            while around:
+                starts.append(around.at)
+                around = around.outer
+            return parsed(page, frozenset(starts))
     for element in reversed(found):
         element.total += element.score
         if element.above and element.holder is element:
