@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricecast.operators import align, explore
+from pricecast.operators.density import kernel_density
 from pricecast.plans.bars import VALID_BARS_SQL
 from pricecast.plans.indicators import BOLLINGER_SQL, EMA_SQL, MOMENTUM_SQL, RSI_SQL
 from pricecast.sources import tables
@@ -35,6 +37,14 @@ def return_density(spark: SparkSession, root: str, points: int = 200) -> DataFra
     return explore.return_density(tables.price_store(spark, root), points)
 
 
+def class_return_density(spark: SparkSession, root: str, points: int = 200) -> DataFrame:
+    """Gaussian kernel density of the daily returns of all series of an asset class; series without an instrument are ``unlisted``."""
+    classes = tables.instruments(spark, root).groupBy("series_id").agg(F.min("asset_class").alias("asset_class"))
+    returns = explore.simple_returns(tables.price_store(spark, root)).join(classes, "series_id", "left")
+    pooled = returns.select(F.coalesce("asset_class", F.lit("unlisted")).alias("asset_class"), "r")
+    return kernel_density(pooled, ["asset_class"], "r", points)
+
+
 def return_moments(spark: SparkSession, root: str) -> DataFrame:
     """Mean and population deviation of log returns per series."""
     return explore.return_moments(tables.price_store(spark, root))
@@ -127,6 +137,19 @@ FROM g JOIN r USING (series_id)
 GROUP BY g.series_id, g.point, g.x, g.n, g.h
 """
 
+CLASS_RETURN_DENSITY_SQL = f"""
+WITH c AS (SELECT series_id, min(asset_class) AS asset_class FROM instruments GROUP BY series_id),
+r AS (SELECT coalesce(c.asset_class, 'unlisted') AS asset_class, r FROM ({SIMPLE_RETURNS_SQL}) s LEFT JOIN c USING (series_id)),
+s AS (SELECT asset_class, count(*) AS n, stddev_samp(r) AS sd, min(r) AS lo, max(r) AS hi FROM r GROUP BY asset_class
+      HAVING count(*) >= 2 AND stddev_samp(r) > 0),
+g AS (SELECT asset_class, n, sd * pow(n::DOUBLE, -0.2) AS h, k.point::INT AS point,
+             CASE WHEN k.point = 200 THEN hi ELSE lo + (k.point - 1) * ((hi - lo) / 199.0) END AS x
+      FROM s CROSS JOIN range(1, 201) k(point))
+SELECT asset_class, point, x, sum(exp(-pow((x - r) / h, 2) / 2)) / n / h / sqrt(2 * pi()) AS density
+FROM g JOIN r USING (asset_class)
+GROUP BY asset_class, point, x, n, h
+"""
+
 RETURN_MOMENTS_SQL = """
 WITH l AS (
   SELECT series_id, count(*) OVER (PARTITION BY series_id) AS n,
