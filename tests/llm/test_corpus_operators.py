@@ -31,7 +31,7 @@ from pricecast.llm.near_copies import near_copies
 from pricecast.llm.pages import extract_pages
 from pricecast.llm.passages import remove_repeated_passages
 from pricecast.llm.quality import draw_good_texts, draw_like_target, kth_largest, only_good_texts
-from pricecast.llm.vectors import near_vectors
+from pricecast.llm.vectors import near_vectors, roots_of
 
 #: Columns named like ones that the operators use themselves.
 SCHEMA = "doc_id long, text string, source string, key string, chunk int, row string"
@@ -369,6 +369,29 @@ def test_near_copies_on_one_template_and_on_many(spark):
     assert found(1) >= 270
 
 
+def test_near_copies_that_share_only_frequent_passages(spark):
+    # Made-up pages of eight passages, each in one of four versions that hundreds of pages hold. Pages are near copies if one passage differs, not if two do.
+    versions = np.random.default_rng(6).integers(0, 4, (4000, 8))
+    rows = [(n, " ".join(f"p{k}v{v}w{w}" if w < 21 else f"w{w}" for k, v in enumerate(page) for w in range(25))) for n, page in enumerate(versions.tolist())]
+    a, b = np.nonzero((versions[:, None] != versions).sum(axis=2) <= 1)
+    found = {r.doc_id: r.keep_id for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(enumerate(roots_of(len(rows), a, b).tolist()))
+
+
+def test_near_copies_in_sketches_of_several_pieces(spark, monkeypatch):
+    # Made-up pages of one template and of different lengths; each has a copy with two words changed.
+    monkeypatch.setattr("pricecast.llm.near_copies.PIECE_WORDS", 5000)
+    draw, pages = random.Random(7), []
+    for n in range(150):
+        page = [f"t{k}" for k in range(60)] + [f"p{n}w{k}" for k in range(draw.randint(30, 200))]
+        copy = list(page)
+        copy[70], copy[80] = "changed", "edited"
+        pages += [page, copy + ["longer"] * (n % 5)]
+    found = {r.doc_id: r.keep_id for r in near_copies(
+        spark.createDataFrame([(n, " ".join(p)) for n, p in enumerate(pages)], "doc_id long, text string")).collect()}
+    assert found == {n: n - n % 2 for n in range(300)}
+
+
 def test_pages_wrapped_in_elements_with_misleading_names(spark):
     # Made-up pages whose article stands in elements named or tagged like parts beside an article.
     long_ = ("Many words of the body. " * 20).strip()
