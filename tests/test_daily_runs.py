@@ -8,7 +8,7 @@ import os
 import pytest
 
 from frames import (FEED_SCHEMA, MEMBER_SCHEMA, PREDICTION_SCHEMA, PRICE_SCHEMA, T0, constant_members, member_rows)
-from pricecast.operators import ingest
+from pricecast.operators import indicators, ingest
 from pricecast.plans import daily, store
 
 MON, TUE = dt.date(2026, 12, 28), dt.date(2026, 12, 29)
@@ -66,6 +66,22 @@ def test_each_day_continues_from_the_day_before(spark, root, scratch):
         daily.run_day(spark, root, kept, dt.date(2026, 12, 27))
 
 
+def test_each_day_stores_the_indicators_of_new_bars_only(spark, scratch):
+    days = [dt.date(2026, 10, 1) + dt.timedelta(days=n) for n in range(88)]
+    stored = [(s, day, *[10.0 + (n * k) % 7] * 4, 5, T0) for s, k in (("A", 3), ("B", 5)) for n, day in enumerate(days)]
+    feed = [_delivery("A", MON, 12.0, 1, dt.datetime(2026, 12, 28, 22)), _delivery("B", MON, 13.0, 2, dt.datetime(2026, 12, 28, 22)),
+            _delivery("A", TUE, 14.0, 3, dt.datetime(2026, 12, 29, 22))]
+    for name, rows, schema in (("bar_feed", feed, FEED_SCHEMA), ("price_store", stored, PRICE_SCHEMA), ("member_forecasts", [], MEMBER_SCHEMA),
+                               ("stored_predictions", [], PREDICTION_SCHEMA)):
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    kept = os.path.join(scratch, "store")
+    daily.daily_runs(spark, scratch, MON, TUE, kept)
+    runs = daily.finished_runs(spark, kept)
+    assert [(r["series_id"], r["date"]) for r in spark.read.parquet(f"{runs[-1][1]}/indicators").collect()] == [("A", TUE)]
+    whole = indicators.indicator_table(daily.price_table(spark, scratch, runs))
+    assert sorted(map(tuple, daily.indicator_table(spark, runs).select(*whole.columns).collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_a_failed_run_leaves_the_day_before_readable(spark, root, scratch, monkeypatch):
     kept = os.path.join(scratch, "store")
     daily.run_day(spark, root, kept, MON)
