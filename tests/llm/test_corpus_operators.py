@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pricecast.llm import packing, pieces
+import corpus_pipeline
 from pricecast.llm.alignment import edits_within
 from pricecast.llm.components import component_ids
 from pricecast.llm.exact import exact_copies
@@ -378,6 +379,15 @@ def test_near_copies_that_share_only_frequent_passages(spark):
     assert found == dict(enumerate(roots_of(len(rows), a, b).tolist()))
 
 
+def test_pipeline_keeps_one_of_near_copies_made_of_frequent_passages(spark):
+    # Made-up pages as in the test above.
+    versions = np.random.default_rng(9).integers(0, 4, (4000, 8))
+    rows = [(n, " ".join(f"p{k}v{v}w{w}" if w < 21 else f"w{w}" for k, v in enumerate(page) for w in range(25))) for n, page in enumerate(versions.tolist())]
+    a, b = np.nonzero((versions[:, None] != versions).sum(axis=2) <= 1)
+    left = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id for r in left.select("doc_id").collect()} == set(roots_of(len(rows), a, b).tolist())
+
+
 def test_near_copies_in_sketches_of_several_pieces(spark, monkeypatch):
     # Made-up pages of one template and of different lengths; each has a copy with two words changed.
     monkeypatch.setattr("pricecast.llm.near_copies.PIECE_WORDS", 5000)
