@@ -247,6 +247,25 @@ def test_packing(docs, none, texts):
     assert packing.pack_documents(none).count() == 0
 
 
+def test_word_ids_equal_the_tokenizers(monkeypatch):
+    # Made-up words. With so few slots most of them are encoded again and again.
+    monkeypatch.setattr(packing, "SLOTS", 16)
+    monkeypatch.setattr(packing, "MEMO_WORDS", 300)
+    odd = ["", " ", "a", "I", "The,", "don't", "it's...", "'re", "ΣΑΣ", "Σας,", "İstanbul", "Éte\u0301", "été!", "e\u0301", "straße", "x1y22", "--", "<|endoftext|>", "a<|endoftext|>",
+           "中文字,", "a\u00a0b", "a\u0085b", "\u0301", "🙂ok🙂", "z" * 40, "z" * 41, "the" * 2000, "a\x0bb\x0cc\rd\te\nf", "ʼn", "ǅ", "\x00", "abcabcabc", "aaaaaaa"]
+    draw = np.random.default_rng(5)
+    made = ["".join(draw.choice(list("aeinorstéTH"), n)) + str(draw.choice(["", ",", ".", "%%"])) for n in draw.integers(1, 15, 2000).tolist()]
+    texts = [*odd, " ".join(odd), *(" ".join(made[k:k + 90]) for k in range(0, 2000, 40)), " ".join(made)]
+    with open(packing.default_tokenizer()) as file:
+        own = packing.WordIds(file.read(), 7)
+    source = Tokenizer.from_file(packing.default_tokenizer())
+    expected = [[*source.encode(t, add_special_tokens=False).ids, 7] for t in texts]
+    for size in (1, 5, len(texts)):
+        for k in range(0, len(texts), size):
+            ids, counts = own.encode(pa.array(texts[k:k + size]))
+            assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == expected[k:k + size]
+
+
 def test_sequences_hold_the_target_shares():
     left, shares = np.array([60_000, 30_000, 10_000]), np.array([0.6, 0.3, 0.1])
     takes = list(packing.fill_sequences(left, shares, np.array([0.0, 3.0, -3.0]), 1000))
