@@ -407,6 +407,21 @@ def test_pipeline_keeps_one_of_near_copies_made_of_frequent_passages(spark):
     assert {r.doc_id for r in left.select("doc_id").collect()} == set(roots_of(len(rows), a, b).tolist())
 
 
+def test_near_copies_read_texts_twice(spark):
+    # Made-up pages of one template, each with a copy: once for their sketches, once for those texts that share one.
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(n, " ".join([*(f"t{w}" for w in range(60)), *(f"p{n % 20}w{w}" for w in range(40)), f"n{n}"])) for n in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").mapInArrow(counted, "doc_id long, text string")
+    assert {r.doc_id: r.keep_id for r in near_copies(docs).collect()} == {n: n % 20 for n in range(40)}
+    assert read.value == 2 * len(rows)
+
+
 def test_near_copies_in_sketches_of_several_pieces(spark, monkeypatch):
     # Made-up pages of one template and of different lengths; each has a copy with two words changed.
     monkeypatch.setattr("pricecast.llm.near_copies.PIECE_WORDS", 5000)
