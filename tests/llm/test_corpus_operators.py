@@ -9,7 +9,7 @@ import random
 import re
 import zlib
 from collections import defaultdict
-from itertools import permutations
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -436,6 +436,39 @@ def test_near_copies_in_sketches_of_several_pieces(spark, monkeypatch):
     assert found == {n: n - n % 2 for n in range(300)}
 
 
+def test_near_copies_that_share_no_run_of_five_words(spark):
+    # Made-up pages, each with a copy in which every fifth word is changed, and one in which a word more is. Two short texts differ in their white space.
+    rows = []
+    for n in range(60):
+        page = [f"p{n}w{k}" for k in range(5 * (1 + n))]
+        copy = [f"c{n}w{k}" if k % 5 == 2 else w for k, w in enumerate(page)]
+        other = [f"o{n}w{k}" if k % 5 == 2 or k == 0 else w for k, w in enumerate(page)]
+        rows += [(3 * n, " ".join(page)), (3 * n + 1, " ".join(copy)), (3 * n + 2, " ".join(other))]
+    rows += [(180, "two words"), (181, "two  words"), (182, "two others"), (183, " "), (184, "")]
+    found = {r.doc_id: r.keep_id for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {n: n - (n % 3 == 1) for n in range(180)} | {180: 180, 181: 180, 182: 182, 183: 183, 184: 184}
+
+
+def test_near_copies_of_any_length_equal_all_pairs(spark, monkeypatch):
+    # Made-up texts of few different words, with copies changed at random places, in bands of several pieces.
+    monkeypatch.setattr("pricecast.llm.near_copies.LENGTH_PIECE_WORDS", 8000)
+    draw, texts = random.Random(3), []
+    for n in range(250):
+        text = [f"w{draw.randrange(300)}" for _ in range(draw.randint(1, 80))]
+        texts.append(text)
+        for _ in range(2):
+            copy = list(text)
+            for _ in range(draw.randint(0, len(text) // 4)):
+                k = draw.randrange(len(copy))
+                copy[k:k + 1] = draw.choice([[], [f"w{draw.randrange(300)}"], [copy[k], "more"]]) if len(copy) > 1 else copy
+            texts.append(copy)
+    links = [(a, b) for a, b in combinations(range(len(texts)), 2)
+             if edits_within(texts[a], texts[b], int(max(len(texts[a]), len(texts[b])) * 0.2 + 1e-9)) is not None]
+    found = {r.doc_id: r.keep_id for r in near_copies(
+        spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(texts)], "doc_id long, text string")).collect()}
+    assert found == dict(enumerate(roots_of(len(texts), *np.array(links).T).tolist()))
+
+
 def test_pages_wrapped_in_elements_with_misleading_names(spark):
     # Made-up pages whose article stands in elements named or tagged like parts beside an article.
     long_ = ("Many words of the body. " * 20).strip()
